@@ -85,19 +85,21 @@ def chain_id(fact: DataFrame) -> Column:
     return F.coalesce(fact["original_booking_id"], fact["booking_id"])
 
 
-# Order of events inside a chain, newest first: time (NULL lowest), then id, then the remaining
-# columns so that conflicting deliveries of one id resolve the same way on every run.
-LATEST_FIRST = [
-    F.col("created_at").desc_nulls_last(),
-    F.col("booking_id").desc(),
-    F.col("canceled_at").desc_nulls_last(),
-    F.col("status").desc_nulls_last(),
-    F.col("booked_by").desc_nulls_last(),
-    F.col("source").desc_nulls_last(),
-    F.col("patient_id").desc_nulls_last(),
-    F.col("doctor_id").desc_nulls_last(),
-    F.col("calendar_id").desc_nulls_last(),
-]
+def latest_first() -> list:
+    """Order of events inside a chain, newest first: time (NULL lowest), then id, then the
+    remaining columns so that conflicting deliveries of one id resolve the same way on every
+    run."""
+    return [
+        F.col("created_at").desc_nulls_last(),
+        F.col("booking_id").desc(),
+        F.col("canceled_at").desc_nulls_last(),
+        F.col("status").desc_nulls_last(),
+        F.col("booked_by").desc_nulls_last(),
+        F.col("source").desc_nulls_last(),
+        F.col("patient_id").desc_nulls_last(),
+        F.col("doctor_id").desc_nulls_last(),
+        F.col("calendar_id").desc_nulls_last(),
+    ]
 
 
 def latest_booking_event(fact: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def latest_booking_event(fact: DataFrame) -> DataFrame:
     row per chain before the exchange.
     """
     ranked = fact.withColumn("chain_id", chain_id(fact)).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("chain_id").orderBy(*LATEST_FIRST))
+        "_rank", F.row_number().over(Window.partitionBy("chain_id").orderBy(*latest_first()))
     )
     return ranked.filter(F.col("_rank") == 1).select(*LATEST_COLUMNS)
 
@@ -153,7 +155,7 @@ def booking_chain_summary(fact: DataFrame) -> DataFrame:
     same aggregation, so the summary costs one exchange on ``chain_id``.
     """
     with_chain = fact.withColumn("chain_id", chain_id(fact))
-    # Structs compare field by field with NULL lowest, matching LATEST_FIRST read backwards.
+    # Structs compare field by field with NULL lowest, matching latest_first() read backwards.
     order_key = F.struct(
         "created_at",
         "booking_id",

@@ -41,7 +41,10 @@ FACT_DESCRIPTION = (
     },
 )
 
-_ORDER = F.struct("created_at", "booking_id", "chain_id")
+
+def _order():
+    """Booking order within a patient: creation time, then booking id (chain id breaks ties)."""
+    return F.struct("created_at", "booking_id", "chain_id")
 
 
 def _booking_days(scope: DataFrame, max_days: int | None) -> DataFrame:
@@ -51,7 +54,7 @@ def _booking_days(scope: DataFrame, max_days: int | None) -> DataFrame:
     day = F.col("created_at").cast("date")
     days = scope.groupBy("patient_id", day.alias("_day")).agg(
         F.first("booking_month").alias("booking_month"),
-        F.min(_ORDER).alias("_first"),
+        F.min(_order()).alias("_first"),
         F.count(F.lit(1)).alias("_n"),
         F.count_if(is_mobile()).alias("_mobile"),
     )
@@ -75,21 +78,12 @@ def flag_rebooking(scope: DataFrame, max_days: int | None = 30) -> DataFrame:
     flagged = rows.join(days, ["patient_id", "_day"])
     return flagged.select(
         *scope.columns,
-        F.when(_ORDER == F.col("_first"), F.col("_first_is_rebooking"))
+        F.when(_order() == F.col("_first"), F.col("_first_is_rebooking"))
         .otherwise(F.lit(True))
         .alias("is_rebooking"),
     )
 
 
-def patient_month_activity_from_flags(flagged: DataFrame) -> DataFrame:
-    """Per patient-month with bookings, from row-level rebooking flags."""
-    return flagged.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("total_bookings"),
-        F.count_if(is_mobile()).alias("mobile_bookings"),
-        F.bool_or("is_rebooking").alias("is_rebooking"),
-    )
-
-
 def patient_month_activity(scope: DataFrame, max_days: int | None = 30) -> DataFrame:
     """Per patient-month with patient-made bookings: bookings, Mobile App bookings, and whether
     any was a rebooking. Built from the per-day fold directly, without joining flags back to
