@@ -25,8 +25,8 @@ def _models(spark: SparkSession, source_dir: str) -> BookingModels:
     return BookingModels(spark, source_dir)
 
 
-def _store(spark: SparkSession) -> TableStore:
-    return TableStore.for_session(spark)
+def _store(spark: SparkSession, source_dir: str) -> TableStore:
+    return TableStore.for_sources(spark, source_dir)
 
 
 # -- sources and staging ---------------------------------------------------------------------
@@ -69,14 +69,14 @@ def write_staged_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged patients stored as a fresh table with table and column descriptions, read back."""
     description, comments = staging.DIMENSION_DESCRIPTIONS["dim_patients"]
     name = f"staging/stg_patients_{uuid.uuid4().hex[:8]}"
-    return _store(spark).overwrite(
+    return _store(spark, source_dir).overwrite(
         _models(spark, source_dir).staged_patients, name, description, comments
     )
 
 
 # -- dimensions ------------------------------------------------------------------------------
 def _dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return builds.store_dimension(_store(spark), _models(spark, source_dir), name)
+    return builds.store_dimension(_store(spark, source_dir), _models(spark, source_dir), name)
 
 
 def dim_doctors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def fact_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The booking fact over all landed rows, stored (replacing the stored fact) and read back."""
     m = _models(spark, source_dir)
     return loads.full_refresh_booking_fact(
-        _store(spark), m.staged_bookings, m.staged_external_bookings, m.staged_change_log
+        _store(spark, source_dir), m.staged_bookings, m.staged_external_bookings, m.staged_change_log
     )
 
 
@@ -197,7 +197,7 @@ def engagement_on_grid(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_doctors_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
     """The doctor-month fact, stored and read back."""
     description, comments = doctors.FACT_DESCRIPTION
-    return _store(spark).overwrite(
+    return _store(spark, source_dir).overwrite(
         _models(spark, source_dir).fact_doctors_engagement,
         builds.TABLES["fact_doctors_engagement"],
         description,
@@ -212,7 +212,7 @@ def next_month_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_doctors_metrics_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """The doctor KPI mart, stored and read back."""
     description, comments = marts.DOCTOR_MART_DESCRIPTION
-    return _store(spark).overwrite(
+    return _store(spark, source_dir).overwrite(
         _models(spark, source_dir).mart_doctors_metrics_monthly,
         builds.TABLES["mart_doctors_metrics_monthly"],
         description,
@@ -225,7 +225,7 @@ def mart_doctors_metrics_literal(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def doctor_metrics_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    return builds.doctor_metrics_build(_store(spark), _models(spark, source_dir))
+    return builds.doctor_metrics_build(_store(spark, source_dir), _models(spark, source_dir))
 
 
 def approx_doctor_unique_patients(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,7 +246,7 @@ def patient_month_engaged(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_patients_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
     """The patient-month fact, stored and read back."""
     description, comments = patients.FACT_DESCRIPTION
-    return _store(spark).overwrite(
+    return _store(spark, source_dir).overwrite(
         _models(spark, source_dir).fact_patients_engagement,
         builds.TABLES["fact_patients_engagement"],
         description,
@@ -257,7 +257,7 @@ def fact_patients_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_patients_metrics_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """The patient KPI mart, stored and read back."""
     description, comments = marts.PATIENT_MART_DESCRIPTION
-    return _store(spark).overwrite(
+    return _store(spark, source_dir).overwrite(
         _models(spark, source_dir).mart_patients_metrics_monthly,
         builds.TABLES["mart_patients_metrics_monthly"],
         description,
@@ -266,7 +266,7 @@ def mart_patients_metrics_monthly(spark: SparkSession, source_dir: str) -> DataF
 
 
 def patient_metrics_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    return builds.patient_metrics_build(_store(spark), _models(spark, source_dir))
+    return builds.patient_metrics_build(_store(spark, source_dir), _models(spark, source_dir))
 
 
 def monthly_rebooking_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -284,7 +284,7 @@ def approx_monthly_active_patients(spark: SparkSession, source_dir: str) -> Data
 
 # -- builds and checks -----------------------------------------------------------------------
 def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    return builds.full_build(spark, source_dir, _store(spark))
+    return builds.full_build(spark, source_dir, _store(spark, source_dir))
 
 
 def source_freshness_run(spark: SparkSession, source_dir: str) -> DataFrame:

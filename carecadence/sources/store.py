@@ -15,12 +15,13 @@ committer marks the folder with ``_SUCCESS`` only when every task has committed.
   died before committing is simply ignored by readers.
 
 Column descriptions travel in the Parquet schema metadata (``comment``); the table description
-is a small text file beside the generations. Nothing is ever deleted: the store only creates
-folders, so it cannot remove data it did not write.
+is a small text file beside the generations, replaced with the table. No data file is ever
+deleted: the store only creates folders, so it cannot remove data it did not write.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Mapping
 
@@ -36,14 +37,19 @@ class TableStore:
         self.root = root.rstrip("/")
 
     @classmethod
-    def for_session(cls, spark: SparkSession, root: str | None = None) -> TableStore:
-        """A store at ``root``, else at the session's ``carecadence.store.root`` setting, else in a
-        ``carecadence`` folder of the session's warehouse."""
+    def for_sources(cls, spark: SparkSession, source_dir: str, root: str | None = None) -> TableStore:
+        """The store of the tables built from one landing folder: under ``root``, else the
+        session's ``carecadence.store.root`` setting, else a ``carecadence`` folder of the
+        session's warehouse, in a sub-folder named after the landing folder so that builds of
+        different landings never mix their incremental tables."""
         if root is None:
             root = spark.conf.get("carecadence.store.root", None)
         if root is None:
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/carecadence"
-        return cls(spark, root)
+        folder = source_dir.rstrip("/")
+        digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:10]
+        label = "".join(c if c.isalnum() or c in "._-" else "_" for c in folder.rsplit("/", 1)[-1])
+        return cls(spark, f"{root.rstrip('/')}/{label}-{digest}")
 
     # -- file system helpers (Hadoop FileSystem, so any cluster file system works) --------
     def _path(self, path: str):
@@ -109,8 +115,12 @@ class TableStore:
         path = f"{self.table_path(name)}/{_DESCRIPTION}"
         if not self._exists(path):
             return None
-        rows = self.spark.read.text(path, wholetext=True).collect()
-        return rows[0][0] if rows else None
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs(path).open(self._path(path))
+        try:
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
     # -- writes -----------------------------------------------------------------------------
     def _write_batch(self, df: DataFrame, name: str, generation: str, batch_id: str) -> None:
