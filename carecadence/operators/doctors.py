@@ -7,9 +7,9 @@ patients) and booking counts per role, with idle months kept.
 
 Skew: one doctor account (a central booking desk) may carry a large share of all bookings.
 Nothing here windows or collects a doctor's bookings in one group: counts are map-side
-partial aggregations, the first-visit flag is found by aggregating per (patient, doctor) and
-joining back on the unique ``chain_id``, and the only per-doctor windows run over the month
-grid, whose size per doctor is bounded by the calendar.
+partial aggregations (the monthly fact starts from one fold per doctor, patient, month and
+week), first visits come from aggregating per (patient, doctor), and the only per-doctor
+windows run over the month grid, whose size per doctor is bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from carecadence.functions.dates import SPINE_START, full_weeks, week_fully_in_month
 from carecadence.functions.predicates import booked_by_role, is_mobile
+from carecadence.settings import materialize
 
 KEY = ["doctor_id", "booking_month"]
 
@@ -206,17 +207,85 @@ def attach_engagement(grid: DataFrame, first_engaged: DataFrame) -> DataFrame:
     )
 
 
-def monthly_doctor_counts(flagged: DataFrame) -> DataFrame:
-    """All six monthly counts of the doctor fact in one aggregation over first-visit-flagged
-    scope rows (one exchange instead of one per count family)."""
-    new = F.col("is_first_visit") & F.col("patient_id").isNotNull()
-    return flagged.groupBy(*KEY).agg(
+def doctor_patient_weeks(scope: DataFrame) -> DataFrame:
+    """Scope rows folded to one row per (doctor, patient, month, ISO week): booking counts per
+    role, doctor-made Mobile App bookings, a day of the week, and the pair's earliest booking in
+    that week. Every doctor-month figure can be derived from this fold, so the booking history
+    is read once however many figures are built from it."""
+    day = F.col("created_at").cast("date")
+    return scope.groupBy(
+        "doctor_id", "patient_id", "booking_month", F.weekofyear(day).alias("week_of_year")
+    ).agg(
+        F.count(F.lit(1)).alias("n_bookings"),
+        F.count_if(booked_by_role("patient")).alias("n_patient_made"),
+        F.count_if(booked_by_role("doctor")).alias("n_doctor_made"),
+        F.count_if(booked_by_role("doctor") & is_mobile()).alias("n_doctor_made_mobile"),
+        F.min(day).alias("a_day"),
+        F.min(
+            F.struct(
+                "created_at",
+                "booking_id",
+                "chain_id",
+                F.col("booking_month").alias("month"),
+                booked_by_role("patient").alias("patient_made"),
+            )
+        ).alias("first"),
+    )
+
+
+def weekly_from_fold(fold: DataFrame) -> DataFrame:
+    """``weekly_doctor_bookings`` computed from the doctor-patient-week fold."""
+    weekly = (
+        fold.filter(F.col("n_doctor_made") > 0)
+        .groupBy("doctor_id", "booking_month", "week_of_year")
+        .agg(
+            F.sum("n_doctor_made").alias("total_doctor_bookings"),
+            F.sum("n_doctor_made_mobile").alias("mobile_doctor_bookings"),
+            F.min("a_day").alias("_a_day"),
+        )
+    )
+    return weekly.select(
+        "doctor_id",
+        "booking_month",
+        "week_of_year",
+        F.when(week_fully_in_month(F.col("_a_day"), F.col("booking_month")), F.lit("full_week"))
+        .otherwise(F.lit("partial_week"))
+        .alias("week_status"),
+        "total_doctor_bookings",
+        "mobile_doctor_bookings",
+    )
+
+
+def monthly_counts_from_fold(fold: DataFrame) -> DataFrame:
+    """All six monthly counts of the doctor fact from the fold. A patient is new in the month of
+    its first booking with the doctor, and from the marketplace when that booking was
+    patient-made, so the new-patient counts group each pair's first booking by its month."""
+    monthly = fold.groupBy(*KEY).agg(
         F.count_distinct("patient_id").alias("nb_of_unique_patients"),
-        F.count_if(new).alias("nb_of_new_patients"),
-        F.count_if(new & booked_by_role("patient")).alias("nb_of_new_patients_from_marketplace"),
-        F.count(F.lit(1)).alias("total_bookings"),
-        F.count_if(booked_by_role("patient")).alias("total_patient_bookings"),
-        F.count_if(booked_by_role("doctor")).alias("total_doctor_bookings"),
+        F.sum("n_bookings").alias("total_bookings"),
+        F.sum("n_patient_made").alias("total_patient_bookings"),
+        F.sum("n_doctor_made").alias("total_doctor_bookings"),
+    )
+    firsts = (
+        fold.filter(F.col("patient_id").isNotNull())
+        .groupBy("doctor_id", "patient_id")
+        .agg(F.min("first").alias("first"))
+        .groupBy("doctor_id", F.col("first.month").alias("booking_month"))
+        .agg(
+            F.count(F.lit(1)).alias("nb_of_new_patients"),
+            F.count_if(F.col("first.patient_made")).alias("nb_of_new_patients_from_marketplace"),
+        )
+    )
+    return monthly.join(firsts, KEY, "left").select(
+        *KEY,
+        F.coalesce("nb_of_new_patients_from_marketplace", F.lit(0)).alias(
+            "nb_of_new_patients_from_marketplace"
+        ),
+        F.coalesce("nb_of_new_patients", F.lit(0)).alias("nb_of_new_patients"),
+        "nb_of_unique_patients",
+        "total_bookings",
+        "total_patient_bookings",
+        "total_doctor_bookings",
     )
 
 
@@ -229,10 +298,16 @@ def fact_doctors_engagement(
     min_mobile: int = 1,
     empty_weeks_fail: bool = True,
 ) -> DataFrame:
-    """The monthly doctor snapshot over the full doctor-month grid."""
+    """The monthly doctor snapshot over the full doctor-month grid.
+
+    The scope is folded once (``doctor_patient_weeks``) and the fold is materialized: weekly
+    engagement, monthly counts and first visits all branch from it, and it is far smaller
+    than the booking history behind it.
+    """
+    fold = materialize(doctor_patient_weeks(scope))
     engaged = doctor_month_engaged(
         spark,
-        weekly_doctor_bookings(scope),
+        weekly_from_fold(fold),
         grid,
         as_of,
         min_weekly=min_weekly,
@@ -240,27 +315,28 @@ def fact_doctors_engagement(
         empty_weeks_fail=empty_weeks_fail,
     )
     flags = attach_engagement(grid, first_engagement_month(engaged))
-    counts = fill_idle_periods(grid, monthly_doctor_counts(flag_first_visit(scope)))
+    counts = fill_idle_periods(grid, monthly_counts_from_fold(fold))
     return flags.join(counts, KEY).select(*FACT_COLUMNS)
 
 
+def with_next_month(fact: DataFrame, offset: int = 1) -> DataFrame:
+    """The fact with the same doctor's new-patient counts ``offset`` months later as
+    ``next_nb_of_new_patients_from_marketplace`` and ``next_nb_of_new_patients`` (NULL past the
+    doctor's last grid month). The grid has no gaps, so the month ``offset`` later is the row
+    ``offset`` places ahead; the window runs over one doctor's months, bounded by the calendar."""
+    marketplace = F.col("nb_of_new_patients_from_marketplace")
+    new = F.col("nb_of_new_patients")
+    if offset != 0:
+        w = Window.partitionBy("doctor_id").orderBy("booking_month")
+        marketplace = F.lead(marketplace, offset).over(w)
+        new = F.lead(new, offset).over(w)
+    return fact.withColumn("next_nb_of_new_patients_from_marketplace", marketplace).withColumn(
+        "next_nb_of_new_patients", new
+    )
+
+
 def next_month_metrics(fact: DataFrame, offset: int = 1) -> DataFrame:
-    """Each doctor-month beside the same doctor's new-patient counts ``offset`` months later;
-    NULL past the doctor's last grid month. The grid has no gaps, so the month ``offset`` later
-    is the row ``offset`` places ahead."""
-    if offset == 0:
-        return fact.select(
-            *KEY,
-            F.col("nb_of_new_patients_from_marketplace").alias(
-                "next_nb_of_new_patients_from_marketplace"
-            ),
-            F.col("nb_of_new_patients").alias("next_nb_of_new_patients"),
-        )
-    w = Window.partitionBy("doctor_id").orderBy("booking_month")
-    return fact.select(
-        *KEY,
-        F.lead("nb_of_new_patients_from_marketplace", offset).over(w).alias(
-            "next_nb_of_new_patients_from_marketplace"
-        ),
-        F.lead("nb_of_new_patients", offset).over(w).alias("next_nb_of_new_patients"),
+    """Each doctor-month beside the same doctor's new-patient counts ``offset`` months later."""
+    return with_next_month(fact, offset).select(
+        *KEY, "next_nb_of_new_patients_from_marketplace", "next_nb_of_new_patients"
     )

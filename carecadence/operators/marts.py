@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecadence.functions.predicates import percent
-from carecadence.operators.doctors import next_month_metrics
+from carecadence.operators.doctors import with_next_month
 
 DOCTOR_MART_COLUMNS = [
     "booking_month",
@@ -65,8 +65,7 @@ def mart_doctors_metrics_monthly(
     """Doctor KPIs per month. New-patient conditions read the same doctor's counts ``offset``
     months after the first engaged month; ``exact`` compares with ``==`` (else ``>=``). A NULL
     next-month value never matches."""
-    following = next_month_metrics(fact, offset)
-    rows = fact.join(following, ["doctor_id", "booking_month"])
+    rows = with_next_month(fact, offset)
 
     def meets(column: str, value: int):
         c = F.col(column)

@@ -17,7 +17,7 @@ from carecadence.operators import doctors, marts, patients, quality, staging
 from carecadence.operators.bookings import FACT_COLUMNS
 from carecadence.plans.loads import BOOKING_FACT_TABLE, incremental_booking_load
 from carecadence.plans.models import BookingModels
-from carecadence.settings import MAX_SOURCE_AGE_HOURS, cut_lineage, run_now
+from carecadence.settings import MAX_SOURCE_AGE_HOURS, run_now
 from carecadence.sources.raw import RawSources
 from carecadence.sources.schemas import LOAD_TIME_COLUMN, SOURCES
 from carecadence.sources.store import TableStore, publish_view
@@ -114,7 +114,7 @@ def full_build(
     # The stored fact feeds both engagement facts; a checkpoint in the cluster's shared folder
     # pins its latest-event ranking so neither branch recomputes it.
     stored = BookingModels(spark, source_dir, models.as_of, fact=fact.select(*FACT_COLUMNS))
-    stored.__dict__["latest_booking_event"] = cut_lineage(stored.latest_booking_event)
+    stored.pin("latest_booking_event")
     doctor_metrics_build(store, stored)
     patient_metrics_build(store, stored)
     counts = None
@@ -215,7 +215,11 @@ def data_tests(models: BookingModels) -> list[tuple[str, DataFrame]]:
 
 def data_test_run(models: BookingModels) -> DataFrame:
     """One row per data test: the number of violating rows the check returns and whether it
-    passed. All checks run as branches of one Spark job."""
+    passed. All checks run as branches of one Spark job; the relations several checks read
+    (the booking fact, its latest events and the monthly facts) are pinned first, so each is
+    computed once."""
+    models.pin("fact_bookings", "latest_booking_event", "fact_doctors_engagement",
+               "fact_patients_engagement")
     report = None
     for name, violations in data_tests(models):
         row = violations.agg(F.count(F.lit(1)).alias("failures")).select(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carecadence.functions import dates as dates_fn
 from carecadence.operators import approx, bookings, doctors, marts, patients, scope, staging
-from carecadence.settings import run_as_of
+from carecadence.settings import materialize, run_as_of
 from carecadence.sources.raw import RawSources
 
 
@@ -37,6 +37,13 @@ class BookingModels:
         self.as_of = as_of if as_of is not None else run_as_of(spark)
         self._fact = fact
 
+    def pin(self, *names: str) -> BookingModels:
+        """Materialize the named relations (see ``settings.materialize``) so every consumer
+        built afterwards reads them instead of recomputing their lineage. Returns ``self``."""
+        for name in names:
+            self.__dict__[name] = materialize(getattr(self, name))
+        return self
+
     # staging -----------------------------------------------------------------------------
     @cached_property
     def staged_bookings(self) -> DataFrame:

@@ -8,6 +8,7 @@ its freshness was last signed off.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_AS_OF = "2025-01-15"
@@ -52,3 +53,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several consumers of one plan.
+
+    Spark reuses an exchange only between identical subtrees, and column pruning makes the
+    branches of a fan-out differ, so without this each branch would recompute the input. With a
+    checkpoint folder the frame is written there (lineage cut, so a lost executor re-reads it);
+    otherwise it is persisted in memory and on local disk.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return cut_lineage(df)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
