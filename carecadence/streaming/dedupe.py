@@ -47,10 +47,17 @@ def _first_delivery(
 ) -> Iterator[pd.DataFrame]:
     if state.exists:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["loaded_at", *_TIE_BREAK], kind="mergesort", na_position="last")
+    # Fold Arrow batch by batch, keeping only the earliest row so far: a much re-delivered id
+    # never has all its copies in memory at once.
+    order = ["loaded_at", *_TIE_BREAK]
+    earliest = None
+    for batch in batches:
+        rows = batch if earliest is None else pd.concat([earliest, batch], ignore_index=True)
+        earliest = rows.sort_values(order, kind="mergesort", na_position="last").head(1)
+    if earliest is None:
+        return
     state.update((True,))
-    yield rows.head(1)[[f.name for f in OUTPUT_SCHEMA.fields]]
+    yield earliest[[f.name for f in OUTPUT_SCHEMA.fields]]
 
 
 def dedupe_booking_stream(events: DataFrame) -> DataFrame:
