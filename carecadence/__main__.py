@@ -8,7 +8,8 @@
 ``build`` stores every table and prints their row counts; ``freshness`` and ``test`` print their
 reports and exit with status 1 when any source is stale or any data test failed, so the
 scheduler marks the run failed. The session comes from ``SparkSession.builder.getOrCreate()``,
-so cluster settings arrive through ``spark-submit`` or ``spark-defaults.conf``.
+so cluster settings arrive through ``spark-submit`` or ``spark-defaults.conf``;
+``settings.RECOMMENDED_CONF`` fills in the keys they leave unset.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from carecadence.plans import builds, jobs
+from carecadence.settings import configure
 
 # Job name -> (job, column that must be true on every report row, or None).
 COMMANDS = {
@@ -48,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", help="landing folder holding <source>.parquet datasets")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"carecadence-{args.command}").getOrCreate()
+    configure(spark)
     return run(spark, args.command, args.source_dir)
 
 

@@ -34,6 +34,16 @@ RECOMMENDED_CONF = {
 }
 
 
+def configure(spark: SparkSession) -> None:
+    """Apply ``RECOMMENDED_CONF`` to the session wherever the application's own configuration
+    (``spark-submit --conf``, ``spark-defaults.conf``) leaves a key unset. The time zone matters
+    for results: file modification times become wall times in the session zone."""
+    given = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_CONF.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for reliable checkpoints, if any."""
     configured = spark.conf.get("spark.checkpoint.dir", None)

@@ -16,7 +16,7 @@ import pytest
 from carecadence.__main__ import run
 from carecadence.plans import jobs
 from carecadence.reference import reference_sql
-from carecadence.settings import DEFAULT_NOW
+from carecadence.settings import DEFAULT_NOW, RECOMMENDED_CONF, configure
 from carecadence.sources.raw import source_path
 from carecadence.sources.schemas import SOURCES
 
@@ -160,3 +160,13 @@ def test_command_line_passes_when_every_row_is_ok(spark, tmp_path, capsys):
         spark.createDataFrame([row], schema).write.parquet(source_path(str(tmp_path), name))
     assert run(spark, "freshness", str(tmp_path)) == 0
     assert "failed" not in capsys.readouterr().err
+
+
+def test_recommended_settings_fill_only_unset_keys(spark):
+    given = spark.sparkContext.getConf()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    configure(spark)
+    assert spark.conf.get("spark.sql.session.timeZone") == zone
+    for key, value in RECOMMENDED_CONF.items():
+        if not given.contains(key):
+            assert spark.conf.get(key) == value
