@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from carecadence.functions.dates import SPINE_START, last_spine_month, month_start, spine_end
 from carecadence.functions.predicates import booked_by_role
+from carecadence.operators.skew import salted_join
 
 SCOPE_COLUMNS = [
     "chain_id",
@@ -71,14 +72,16 @@ def _scope(
     key: str,
     as_of: str | dt.date,
     start: str | dt.date,
+    hot: dict | None,
 ) -> DataFrame:
     # The creation-month side is one small row per entity. The planner broadcasts it while its
     # estimated size is under the broadcast threshold; beyond that the join is a shuffle join,
-    # and adaptive execution splits the partition of a very busy doctor or patient.
+    # in which the rows of very busy doctors or patients (``hot``) are salted over several
+    # tasks, so no shuffle partition holds a whole busy account.
     created = creation_months(entities, key)
     day = F.col("created_at").cast("date")
     return (
-        latest.join(created, key)
+        salted_join(latest, created, key, hot or {})
         .filter(_in_calendar_range(day, as_of, start))
         .withColumn("booking_month", month_start(day))
         .select(*SCOPE_COLUMNS)
@@ -86,16 +89,27 @@ def _scope(
 
 
 def doctor_booking_scope(
-    active: DataFrame, doctors: DataFrame, as_of: str | dt.date, start: str | dt.date = SPINE_START
+    active: DataFrame,
+    doctors: DataFrame,
+    as_of: str | dt.date,
+    start: str | dt.date = SPINE_START,
+    hot: dict | None = None,
 ) -> DataFrame:
     """Active latest events with a known doctor, created inside the doctor's calendar range:
-    on or after the doctor's creation month and inside the date spine. Any role counts."""
-    return _scope(active, doctors, "doctor_id", as_of, start)
+    on or after the doctor's creation month and inside the date spine. Any role counts.
+    ``hot`` maps doctor ids busy enough to salt to their row counts (see ``skew.hot_keys``)."""
+    return _scope(active, doctors, "doctor_id", as_of, start, hot)
 
 
 def patient_booking_scope(
-    latest: DataFrame, patients: DataFrame, as_of: str | dt.date, start: str | dt.date = SPINE_START
+    latest: DataFrame,
+    patients: DataFrame,
+    as_of: str | dt.date,
+    start: str | dt.date = SPINE_START,
+    hot: dict | None = None,
 ) -> DataFrame:
     """Latest events made by patients (canceled chains included) with a known patient, created
-    inside the patient's calendar range."""
-    return _scope(latest.filter(booked_by_role("patient")), patients, "patient_id", as_of, start)
+    inside the patient's calendar range. ``hot`` maps patient ids busy enough to salt to their
+    row counts."""
+    patient_made = latest.filter(booked_by_role("patient"))
+    return _scope(patient_made, patients, "patient_id", as_of, start, hot)

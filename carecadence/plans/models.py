@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from carecadence.functions import dates as dates_fn
-from carecadence.operators import approx, bookings, doctors, marts, patients, scope, staging
+from carecadence.operators import approx, bookings, doctors, marts, patients, scope, skew, staging
 from carecadence.settings import materialize, run_as_of
 from carecadence.sources.raw import RawSources
 
@@ -115,10 +115,22 @@ class BookingModels:
     def active_bookings(self) -> DataFrame:
         return bookings.active_bookings(self.latest_booking_event)
 
+    def _hot(self, key: str) -> dict:
+        """Ids holding a large share of the delivered booking events of both feeds (see
+        ``skew.hot_keys``); counted on the raw feeds' id column, a cheap pruned scan."""
+        events = self.raw.bookings.select(key).unionByName(self.raw.external_bookings.select(key))
+        return skew.hot_keys(events, key)
+
     # doctor side -------------------------------------------------------------------------
+    @cached_property
+    def hot_doctors(self) -> dict:
+        return self._hot("doctor_id")
+
     @cached_property
     def doctor_booking_scope(self) -> DataFrame:
-        return scope.doctor_booking_scope(self.active_bookings, self.raw.doctors, self.as_of)
+        return scope.doctor_booking_scope(
+            self.active_bookings, self.raw.doctors, self.as_of, hot=self.hot_doctors
+        )
 
     @cached_property
     def doctor_grid(self) -> DataFrame:
@@ -172,9 +184,15 @@ class BookingModels:
         return approx.approx_doctor_unique_patients(self.doctor_booking_scope)
 
     # patient side ------------------------------------------------------------------------
+    @cached_property
+    def hot_patients(self) -> dict:
+        return self._hot("patient_id")
+
     @cached_property
     def patient_booking_scope(self) -> DataFrame:
-        return scope.patient_booking_scope(self.latest_booking_event, self.raw.patients, self.as_of)
+        return scope.patient_booking_scope(
+            self.latest_booking_event, self.raw.patients, self.as_of, hot=self.hot_patients
+        )
 
     @cached_property
     def patient_grid(self) -> DataFrame:
