@@ -33,14 +33,19 @@ def hot_keys(
     rows: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS, cap: int = HOT_KEY_CAP
 ) -> dict:
     """``{value: row count}`` for the non-NULL values of ``key`` that hold at least
-    ``max(min_rows, ceil(total / cap))`` rows of ``rows``. By that bar at most ``cap`` values
-    qualify, so the result is small enough for the driver and for a broadcast. Counting is a
-    map-side-combined aggregation over the key column alone."""
-    keyed = rows.select(key).filter(F.col(key).isNotNull())
-    total = keyed.count()
+    ``max(min_rows, ceil(total / cap))`` rows of ``rows`` (``total`` counts every row). By that
+    bar at most ``cap`` values qualify, so the result is small enough for the driver and for a
+    broadcast. The total comes from file metadata where the source allows; the per-value
+    counts, a map-side-combined aggregation over the key column alone, are skipped when the
+    total is under ``min_rows`` and no value can qualify."""
+    total = rows.count()
+    if total < min_rows:
+        return {}
     threshold = max(min_rows, -(-total // cap), 1)
     heavy = (
-        keyed.groupBy(key)
+        rows.select(key)
+        .filter(F.col(key).isNotNull())
+        .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .filter(F.col("_rows") >= threshold)
     )
