@@ -2,19 +2,21 @@
 
 Each check is a lazy DataFrame of violations (empty means pass); only counts reach the driver.
 Checks aggregate before they join, so a hot value (a busy doctor id) is folded map-side into
-one row per task before any exchange or anti join sees it.
+one row per task before any exchange or anti join sees it. The row-level reference checks
+cannot fold rows, so they salt busy ids over several tasks instead (``skew.salted_join``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecadence.functions.predicates import ACCEPTED_BOOKED_BY
 from carecadence.operators.bookings import RAW_FEED_COLUMNS, label_feeds
+from carecadence.operators.skew import hot_keys, salted_join
 
 
 def check_primary_key(df: DataFrame, column: str) -> DataFrame:
@@ -101,15 +103,26 @@ REFERENCES = (
 )
 
 
+def reference_hot_keys(marketplace_raw: DataFrame, external_raw: DataFrame) -> dict[str, dict]:
+    """For each reference column, the ids holding a large share of the delivered rows of both
+    feeds (see ``skew.hot_keys``): a busy doctor's rows are salted in the reference checks."""
+    columns = [c for c, _ in REFERENCES]
+    feeds = marketplace_raw.select(*columns).unionByName(external_raw.select(*columns))
+    return {column: hot_keys(feeds, column) for column in columns}
+
+
 def orphan_booking_references(
     marketplace_raw: DataFrame,
     external_raw: DataFrame,
     doctors: DataFrame,
     patients: DataFrame,
     calendars: DataFrame,
+    hot: Mapping[str, dict] | None = None,
 ) -> DataFrame:
     """One row per distinct (event id, reference column, value) whose non-NULL value has no
-    doctor, patient or calendar row."""
+    doctor, patient or calendar row. ``hot`` (from ``reference_hot_keys``) names busy ids per
+    column, whose rows are salted over several tasks."""
+    hot = hot or {}
     parents = {"doctors": doctors, "patients": patients, "calendars": calendars}
     feeds = marketplace_raw.select("id", *[c for c, _ in REFERENCES]).unionByName(
         external_raw.select("id", *[c for c, _ in REFERENCES])
@@ -118,11 +131,8 @@ def orphan_booking_references(
     for column, parent in REFERENCES:
         refs = feeds.filter(F.col(column).isNotNull()).select("id", F.col(column).alias("value"))
         keys = parents[parent].select(F.col("id").alias("value")).distinct()
-        orphans = (
-            refs.distinct()
-            .join(keys, "value", "left_anti")
-            .select("id", F.lit(column).alias("column_name"), "value")
-        )
+        orphans = salted_join(refs.distinct(), keys, "value", hot.get(column, {}), "left_anti")
+        orphans = orphans.select("id", F.lit(column).alias("column_name"), "value")
         out = orphans if out is None else out.unionByName(orphans)
     return out
 
@@ -154,12 +164,15 @@ def validate_booking_events(
     patients: DataFrame,
     calendars: DataFrame,
     accepted: Sequence[str] = ACCEPTED_BOOKED_BY,
+    hot: Mapping[str, dict] | None = None,
 ) -> DataFrame:
     """One row per failing raw booking row and rule: ``repeated_id`` (the id has more than one
     distinct row across both feeds, ``loaded_at`` ignored), ``unknown_doctor``,
     ``unknown_patient``, ``unknown_calendar`` (non-NULL reference without a parent row) and
     ``booked_by_not_accepted`` (not exactly one of the accepted values; NULL passes). Exact
-    re-deliveries each give their own row."""
+    re-deliveries each give their own row. ``hot`` (from ``reference_hot_keys``) names busy
+    ids per reference column, whose rows are salted over several tasks."""
+    hot = hot or {}
     feeds = label_feeds(marketplace_raw, external_raw)
     content = [c for c in RAW_FEED_COLUMNS if c not in ("id", "loaded_at")]
     out_columns = ["feed", "id", "loaded_at", "rule"]
@@ -176,7 +189,8 @@ def validate_booking_events(
     parents = {"doctors": doctors, "patients": patients, "calendars": calendars}
     for column, parent in REFERENCES:
         keys = parents[parent].select(F.col("id").alias(column)).distinct()
-        missing = feeds.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
+        referencing = feeds.filter(F.col(column).isNotNull())
+        missing = salted_join(referencing, keys, column, hot.get(column, {}), "left_anti")
         results.append(missing.withColumn("rule", F.lit(f"unknown_{column[:-3]}")))
     results.append(
         feeds.filter(F.col("booked_by").isNotNull() & ~F.col("booked_by").isin(list(accepted)))

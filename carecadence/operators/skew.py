@@ -17,6 +17,8 @@ side comes out of an aggregation, as it does here, so hot ids are salted explici
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,56 +31,81 @@ _SALT = "_salt"
 _SPLITS = "_splits"
 
 
+def _columns(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def hot_keys(
-    rows: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS, cap: int = HOT_KEY_CAP
+    rows: DataFrame,
+    key: str | Sequence[str],
+    min_rows: int = HOT_KEY_MIN_ROWS,
+    cap: int = HOT_KEY_CAP,
 ) -> dict:
-    """``{value: row count}`` for the non-NULL values of ``key`` that hold at least
-    ``max(min_rows, ceil(total / cap))`` rows of ``rows`` (``total`` counts every row). By that
-    bar at most ``cap`` values qualify, so the result is small enough for the driver and for a
-    broadcast. The total comes from file metadata where the source allows; the per-value
-    counts, a map-side-combined aggregation over the key column alone, are skipped when the
-    total is under ``min_rows`` and no value can qualify."""
+    """``{value: row count}`` for the values of ``key`` (a tuple of values for several key
+    columns; NULLs excluded) that hold at least ``max(min_rows, ceil(total / cap))`` rows of
+    ``rows`` (``total`` counts every row). By that bar at most ``cap`` values qualify, so the
+    result is small enough for the driver and for a broadcast. The total comes from file
+    metadata where the source allows; the per-value counts, a map-side-combined aggregation
+    over the key columns alone, are skipped when the total is under ``min_rows`` and no value
+    can qualify."""
+    columns = _columns(key)
     total = rows.count()
     if total < min_rows:
         return {}
     threshold = max(min_rows, -(-total // cap), 1)
+    not_null = F.lit(True)
+    for c in columns:
+        not_null = not_null & F.col(c).isNotNull()
     heavy = (
-        rows.select(key)
-        .filter(F.col(key).isNotNull())
-        .groupBy(key)
+        rows.select(*columns)
+        .filter(not_null)
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .filter(F.col("_rows") >= threshold)
     )
-    return {row[key]: row["_rows"] for row in heavy.collect()}
+    if isinstance(key, str):
+        return {row[key]: row["_rows"] for row in heavy.collect()}
+    return {tuple(row[c] for c in columns): row["_rows"] for row in heavy.collect()}
 
 
 def salted_join(
     big: DataFrame,
     small: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     hot: dict,
+    how: str = "inner",
     rows_per_split: int = HOT_KEY_MIN_ROWS,
 ) -> DataFrame:
-    """Inner join of ``big`` and ``small`` on ``key``, where ``small`` has at most one row per
-    key, with the rows of each ``hot`` key (from ``hot_keys``) spread over
-    ``ceil(count / rows_per_split)`` salt values. Columns are those of the plain join. Without
-    hot keys this is the plain join."""
+    """``big.join(small, key, how)`` for ``how`` in inner, left, left_semi and left_anti, where
+    ``small`` has at most one row per key, with the rows of each ``hot`` key (from
+    ``hot_keys``) spread over ``ceil(count / rows_per_split)`` salt values. Rows, and columns
+    in order, are those of the plain join. Without hot keys this is the plain join."""
     if not hot:
-        return big.join(small, key)
+        return big.join(small, key, how)
+    columns = _columns(key)
     spark = big.sparkSession
-    key_type = big.schema[key].dataType.simpleString()
+    types = ", ".join(f"{c} {big.schema[c].dataType.simpleString()}" for c in columns)
     splits = spark.createDataFrame(
-        [(k, max(1, -(-n // rows_per_split))) for k, n in hot.items()],
-        f"{key} {key_type}, {_SPLITS} int",
+        [
+            (*(k if isinstance(k, tuple) else (k,)), max(1, -(-n // rows_per_split)))
+            for k, n in hot.items()
+        ],
+        f"{types}, {_SPLITS} int",
     )
-    # The hot table holds at most ``cap`` rows (see ``hot_keys``), so both lookups broadcast it.
+    # The hot table holds at most ``cap`` rows (see ``hot_keys``), so both lookups broadcast
+    # it. A row's salt hashes its whole content, so a retried task salts it the same way.
     n_splits = F.coalesce(F.col(_SPLITS), F.lit(1))
-    salted_big = big.join(F.broadcast(splits), key, "left").withColumn(
+    salted_big = big.join(F.broadcast(splits), columns, "left").withColumn(
         _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), n_splits).cast("int")
     )
-    salted_small = small.join(F.broadcast(splits), key, "left").withColumn(
+    salted_small = small.join(F.broadcast(splits), columns, "left").withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), n_splits - 1))
     )
-    joined = salted_big.drop(_SPLITS).join(salted_small.drop(_SPLITS), [key, _SALT])
-    return joined.select(key, *[c for c in big.columns if c != key],
-                         *[c for c in small.columns if c != key])
+    joined = salted_big.drop(_SPLITS).join(salted_small.drop(_SPLITS), [*columns, _SALT], how)
+    if how in ("left_semi", "left_anti"):
+        return joined.select(*big.columns)
+    return joined.select(
+        *columns,
+        *[c for c in big.columns if c not in columns],
+        *[c for c in small.columns if c not in columns],
+    )

@@ -153,7 +153,7 @@ def flag_first_visit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flag_rebooking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return patients.flag_rebooking(_models(spark, source_dir).patient_booking_scope)
+    return _models(spark, source_dir).flag_rebooking
 
 
 # -- doctor engagement -----------------------------------------------------------------------
@@ -333,7 +333,8 @@ def booking_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_booking_references(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawSources(spark, source_dir)
     return quality.orphan_booking_references(
-        raw.bookings, raw.external_bookings, raw.doctors, raw.patients, raw.calendars
+        raw.bookings, raw.external_bookings, raw.doctors, raw.patients, raw.calendars,
+        hot=quality.reference_hot_keys(raw.bookings, raw.external_bookings),
     )
 
 
@@ -345,6 +346,7 @@ def unlogged_booking_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def validate_booking_events(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawSources(spark, source_dir)
     return quality.validate_booking_events(
-        raw.bookings, raw.external_bookings, raw.doctors, raw.patients, raw.calendars
+        raw.bookings, raw.external_bookings, raw.doctors, raw.patients, raw.calendars,
+        hot=quality.reference_hot_keys(raw.bookings, raw.external_bookings),
     )
 

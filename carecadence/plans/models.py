@@ -11,6 +11,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carecadence.functions import dates as dates_fn
 from carecadence.operators import approx, bookings, doctors, marts, patients, scope, skew, staging
@@ -188,6 +189,20 @@ class BookingModels:
     def hot_patients(self) -> dict:
         return self._hot("patient_id")
 
+    @cached_property
+    def hot_patient_days(self) -> dict:
+        """Busy (patient, creation day) pairs of the raw feeds, keyed as ``flag_rebooking``
+        joins its day summaries back."""
+        day = F.col("created_at").cast("date").alias("_day")
+        events = self.raw.bookings.select("patient_id", day).unionByName(
+            self.raw.external_bookings.select("patient_id", day)
+        )
+        return skew.hot_keys(events, ["patient_id", "_day"])
+
+    @cached_property
+    def flag_rebooking(self) -> DataFrame:
+        return patients.flag_rebooking(self.patient_booking_scope, hot=self.hot_patient_days)
+
     @cached_property
     def patient_booking_scope(self) -> DataFrame:
         return scope.patient_booking_scope(

@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from carecadence.operators import scope, skew
+from carecadence.operators import quality, scope, skew
 from carecadence.plans.models import BookingModels
+from carecadence.sources.raw import RawSources
 
 
 def _big(spark):
@@ -85,3 +86,45 @@ def test_scopes_do_not_change_when_busy_accounts_are_salted(spark, data_root):
     )
     for salted, base in pairs:
         assert sorted(salted.collect()) == sorted(base.collect())
+
+
+def test_salting_keeps_semi_anti_and_left_joins_exact(spark):
+    big, small = _big(spark), _small(spark)
+    for how in ("left", "left_semi", "left_anti"):
+        plain = big.join(small, "doctor_id", how)
+        got = skew.salted_join(big, small, "doctor_id", {1: 41, 9: 1}, how, rows_per_split=4)
+        assert got.columns == plain.columns, how
+        assert sorted(got.collect(), key=str) == sorted(plain.collect(), key=str), how
+
+
+def test_salting_on_two_key_columns(spark):
+    # Made-up rows: patient 5 books 30 times on one day, once on another.
+    day, other = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    rows = spark.createDataFrame(
+        [(5, day, i) for i in range(30)] + [(5, other, 99), (6, day, 100), (None, day, 101)],
+        "patient_id bigint, _day date, booking_id bigint",
+    )
+    days = spark.createDataFrame([(5, day, "a"), (5, other, "b"), (6, day, "c")],
+                                 "patient_id bigint, _day date, summary string")
+    hot = skew.hot_keys(rows, ["patient_id", "_day"], min_rows=10, cap=2)
+    assert hot == {(5, day): 30}
+    plain = rows.join(days, ["patient_id", "_day"])
+    got = skew.salted_join(rows, days, ["patient_id", "_day"], hot, rows_per_split=4)
+    assert got.columns == plain.columns
+    assert sorted(got.collect()) == sorted(plain.collect())
+
+
+def test_reference_checks_do_not_change_when_busy_ids_are_salted(spark, data_root):
+    raw = RawSources(spark, str(data_root / "odd"))
+    args = (raw.bookings, raw.external_bookings, raw.doctors, raw.patients, raw.calendars)
+    feeds = raw.bookings.unionByName(raw.external_bookings)
+    # Every reference column's three busiest ids, with counts scaled to many salt values.
+    hot = {
+        column: {r[column]: r["count"] * (skew.HOT_KEY_MIN_ROWS // 2) for r in
+                 feeds.filter(F.col(column).isNotNull()).groupBy(column).count()
+                 .orderBy(F.desc("count"), column).take(3)}
+        for column in ("doctor_id", "patient_id", "calendar_id")
+    }
+    for check in (quality.validate_booking_events, quality.orphan_booking_references):
+        salted, plain = check(*args, hot=hot), check(*args)
+        assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
