@@ -5,9 +5,9 @@ event, and the log maps each event to the chain's first event. The booking fact
 event with its root; the latest event of a chain is its final state.
 
 Partitioning: the fact is built with a single exchange per input, both hashed on
-``booking_id``, so deduplication and the lineage join share one partitioning. Chain windows
-partition on ``chain_id``; chains hold a handful of events, so no window group grows with the
-data.
+``booking_id``, so deduplication and the lineage join share one partitioning, and repeated
+deliveries fold map-side before that exchange. The chain window keeps each task's newest event
+per chain before its exchange on ``chain_id``, so a long chain never moves whole.
 """
 
 from __future__ import annotations
@@ -62,22 +62,37 @@ def fact_bookings(marketplace: DataFrame, external: DataFrame, change_log: DataF
     """Every distinct booking event of both staged feeds with each distinct root of its chain.
 
     The result is a set: re-delivered events and repeated log rows collapse, while an id
-    delivered with differing content keeps one row per content. Deduplicating each input before
-    the join keeps the join output distinct, and hashing both inputs on ``booking_id`` lets the
-    deduplication and the join share one exchange per side.
+    delivered with differing content keeps one row per content. See ``fact_from_events`` for
+    the plan.
     """
     return fact_from_events(union_booking_feeds(marketplace, external), change_log)
 
 
 def fact_from_events(events: DataFrame, change_log: DataFrame) -> DataFrame:
-    """The booking fact of already-unioned staged events (see ``fact_bookings``)."""
-    distinct_events = events.select(*EVENT_COLUMNS).repartition("booking_id").dropDuplicates()
-    roots = (
-        change_log.select("original_booking_id", "booking_id")
-        .repartition("booking_id")
-        .dropDuplicates()
+    """The booking fact of already-unioned staged events (see ``fact_bookings``).
+
+    Each input is folded to one row per ``booking_id``: the set of its distinct contents, and
+    the set of its distinct roots. The sets are built map-side before the exchange, so however
+    many copies of an event or log row are delivered, each task sends one row per id; both
+    folds come out hashed on ``booking_id``, so the lineage join adds no exchange. A set holds
+    only an id's distinct contents (or roots), normally one. The join then explodes them:
+    every content with every root, or a NULL root when the log names none.
+    """
+    contents = EVENT_COLUMNS[1:]
+    distinct_events = events.groupBy("booking_id").agg(
+        F.collect_set(F.struct(*contents)).alias("_contents")
+    )
+    roots = change_log.groupBy("booking_id").agg(
+        F.collect_set("original_booking_id").alias("_roots")
+    )
+    return (
+        distinct_events.join(roots, "booking_id", "left")
+        .select("booking_id", F.explode("_contents").alias("_event"), "_roots")
+        .select(
+            "booking_id", "_event.*", F.explode_outer("_roots").alias("original_booking_id")
+        )
+        .select(*FACT_COLUMNS)
     )
-    return distinct_events.join(roots, "booking_id", "left").select(*FACT_COLUMNS)
 
 
 def chain_id(fact: DataFrame) -> Column:

@@ -101,8 +101,14 @@ def merge_latest_booking_state(
     state ends the same.
     """
     events_table, log_table = f"{table}__events", f"{table}__log"
-    batch_events = bookings.union_booking_feeds(marketplace, external).select(*bookings.EVENT_COLUMNS)
-    batch_log = change_log.select("original_booking_id", "booking_id")
+    # The state depends only on distinct events and log rows, so repeats within a batch are
+    # folded (map-side) before they are stored: a much re-delivered id adds one row per batch.
+    batch_events = (
+        bookings.union_booking_feeds(marketplace, external)
+        .select(*bookings.EVENT_COLUMNS)
+        .dropDuplicates()
+    )
+    batch_log = change_log.select("original_booking_id", "booking_id").dropDuplicates()
     store.append_batch(batch_events, events_table, batch_id)
     store.append_batch(batch_log, log_table, batch_id)
 
