@@ -104,9 +104,10 @@ REFERENCES = (
 
 
 def reference_hot_keys(marketplace_raw: DataFrame, external_raw: DataFrame) -> dict[str, dict]:
-    """For each reference column, the ids holding a large share of the delivered rows of both
-    feeds (see ``skew.hot_keys``): a busy doctor's rows are salted in the reference checks."""
-    columns = [c for c, _ in REFERENCES]
+    """For the event id and each reference column, the values holding a large share of the
+    delivered rows of both feeds (see ``skew.hot_keys``): a busy doctor's rows, or the copies
+    of a much re-delivered event, are salted in the row-level checks."""
+    columns = ["id"] + [c for c, _ in REFERENCES]
     feeds = marketplace_raw.select(*columns).unionByName(external_raw.select(*columns))
     return {column: hot_keys(feeds, column) for column in columns}
 
@@ -171,7 +172,8 @@ def validate_booking_events(
     ``unknown_patient``, ``unknown_calendar`` (non-NULL reference without a parent row) and
     ``booked_by_not_accepted`` (not exactly one of the accepted values; NULL passes). Exact
     re-deliveries each give their own row. ``hot`` (from ``reference_hot_keys``) names busy
-    ids per reference column, whose rows are salted over several tasks."""
+    values of the event id and of each reference column, whose rows are salted over several
+    tasks."""
     hot = hot or {}
     feeds = label_feeds(marketplace_raw, external_raw)
     content = [c for c in RAW_FEED_COLUMNS if c not in ("id", "loaded_at")]
@@ -183,9 +185,8 @@ def validate_booking_events(
         .filter(F.col("_variants") > 1)
         .select("id")
     )
-    results = [
-        feeds.join(repeated_ids, "id", "left_semi").withColumn("rule", F.lit("repeated_id"))
-    ]
+    repeated = salted_join(feeds, repeated_ids, "id", hot.get("id", {}), "left_semi")
+    results = [repeated.withColumn("rule", F.lit("repeated_id"))]
     parents = {"doctors": doctors, "patients": patients, "calendars": calendars}
     for column, parent in REFERENCES:
         keys = parents[parent].select(F.col("id").alias(column)).distinct()

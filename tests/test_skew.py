@@ -118,12 +118,13 @@ def test_reference_checks_do_not_change_when_busy_ids_are_salted(spark, data_roo
     raw = RawSources(spark, str(data_root / "odd"))
     args = (raw.bookings, raw.external_bookings, raw.doctors, raw.patients, raw.calendars)
     feeds = raw.bookings.unionByName(raw.external_bookings)
-    # Every reference column's three busiest ids, with counts scaled to many salt values.
+    # The three busiest values of the event id and of every reference column, with counts
+    # scaled to many salt values.
     hot = {
         column: {r[column]: r["count"] * (skew.HOT_KEY_MIN_ROWS // 2) for r in
                  feeds.filter(F.col(column).isNotNull()).groupBy(column).count()
                  .orderBy(F.desc("count"), column).take(3)}
-        for column in ("doctor_id", "patient_id", "calendar_id")
+        for column in ("id", "doctor_id", "patient_id", "calendar_id")
     }
     for check in (quality.validate_booking_events, quality.orphan_booking_references):
         salted, plain = check(*args, hot=hot), check(*args)
