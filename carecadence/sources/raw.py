@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carecadence.sources.schemas import SOURCES
 
@@ -30,15 +29,6 @@ def scan_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCES[name]).parquet(source_path(source_dir, name))
 
 
-def scan_with_file_times(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """The raw source plus ``_file_modified_at``, the modification time of each row's file."""
-    df = scan_source(spark, source_dir, name)
-    return df.withColumn(
-        "_file_modified_at",
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
-    )
-
-
 @dataclass(frozen=True)
 class RawSources:
     """Lazy handles on the seven raw sources of one landing folder."""
