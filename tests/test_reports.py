@@ -170,3 +170,12 @@ def test_recommended_settings_fill_only_unset_keys(spark):
     for key, value in RECOMMENDED_CONF.items():
         if not given.contains(key):
             assert spark.conf.get(key) == value
+
+
+def test_command_line_fails_the_run_on_a_failed_data_test(spark, data_root, capsys):
+    # The small scale repeats some patient and booking ids, so their key tests fail.
+    assert run(spark, "test", str(data_root / "sf0.001")) == 1
+    captured = capsys.readouterr()
+    assert "test: failed" in captured.err
+    failing = [line for line in captured.out.splitlines() if "stg_patients.patient_id.key" in line]
+    assert failing and "false" in failing[0]
