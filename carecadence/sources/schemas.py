@@ -1,6 +1,6 @@
 """Declared schemas of the raw landings.
 
-The loaders deliver Parquet without a contract, so every read applies these schemas: a declared
+The loaders deliver Parquet with no enforced schema, so every read applies these: a declared
 column missing from the files reads as NULL, undeclared columns are not returned, and
 timestamps stay without time zone (local wall time).
 """
