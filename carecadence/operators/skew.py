@@ -40,6 +40,7 @@ def hot_keys(
     key: str | Sequence[str],
     min_rows: int = HOT_KEY_MIN_ROWS,
     cap: int = HOT_KEY_CAP,
+    total: int | None = None,
 ) -> dict:
     """``{value: row count}`` for the values of ``key`` (a tuple of values for several key
     columns; NULLs excluded) that hold at least ``max(min_rows, ceil(total / cap))`` rows of
@@ -47,9 +48,10 @@ def hot_keys(
     result is small enough for the driver and for a broadcast. The total comes from file
     metadata where the source allows; the per-value counts, a map-side-combined aggregation
     over the key columns alone, are skipped when the total is under ``min_rows`` and no value
-    can qualify."""
+    can qualify. A caller that already knows the row count passes it as ``total``."""
     columns = _columns(key)
-    total = rows.count()
+    if total is None:
+        total = rows.count()
     if total < min_rows:
         return {}
     threshold = max(min_rows, -(-total // cap), 1)

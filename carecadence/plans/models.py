@@ -116,11 +116,16 @@ class BookingModels:
     def active_bookings(self) -> DataFrame:
         return bookings.active_bookings(self.latest_booking_event)
 
+    @cached_property
+    def delivered_events(self) -> int:
+        """Rows of both raw feeds, counted once per graph for hot-id detection."""
+        return self.raw.bookings.count() + self.raw.external_bookings.count()
+
     def _hot(self, key: str) -> dict:
         """Ids holding a large share of the delivered booking events of both feeds (see
         ``skew.hot_keys``); counted on the raw feeds' id column, a cheap pruned scan."""
         events = self.raw.bookings.select(key).unionByName(self.raw.external_bookings.select(key))
-        return skew.hot_keys(events, key)
+        return skew.hot_keys(events, key, total=self.delivered_events)
 
     # doctor side -------------------------------------------------------------------------
     @cached_property
@@ -197,7 +202,7 @@ class BookingModels:
         events = self.raw.bookings.select("patient_id", day).unionByName(
             self.raw.external_bookings.select("patient_id", day)
         )
-        return skew.hot_keys(events, ["patient_id", "_day"])
+        return skew.hot_keys(events, ["patient_id", "_day"], total=self.delivered_events)
 
     @cached_property
     def flag_rebooking(self) -> DataFrame:

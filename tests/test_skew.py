@@ -129,3 +129,12 @@ def test_reference_checks_do_not_change_when_busy_ids_are_salted(spark, data_roo
     for check in (quality.validate_booking_events, quality.orphan_booking_references):
         salted, plain = check(*args, hot=hot), check(*args)
         assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def test_a_known_total_replaces_the_count(spark):
+    big = _big(spark)  # 47 rows, 41 of id 1
+    assert skew.hot_keys(big, "doctor_id", min_rows=10, cap=4, total=47) == {1: 41}
+    # A total under the row floor rules every id out without counting per id.
+    assert skew.hot_keys(big, "doctor_id", min_rows=10, cap=4, total=9) == {}
+    # A larger total raises the share bar: 41 < ceil(200 / 4).
+    assert skew.hot_keys(big, "doctor_id", min_rows=10, cap=4, total=200) == {}
