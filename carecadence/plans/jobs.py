@@ -36,26 +36,33 @@ def scan_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The marketplace booking feed staged: ``id`` renamed to ``booking_id``, the load time
+    dropped, every row kept."""
     return _models(spark, source_dir).staged_bookings
 
 
 def stage_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The change log staged: each event id with the root event of its chain, every row kept."""
     return _models(spark, source_dir).staged_change_log
 
 
 def stage_doctors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed doctors under their staged column names; repeated ids kept."""
     return _models(spark, source_dir).staged_doctors
 
 
 def stage_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed patients under their staged column names; repeated ids kept."""
     return _models(spark, source_dir).staged_patients
 
 
 def stage_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed addresses, the seven staged columns."""
     return _models(spark, source_dir).staged_addresses
 
 
 def stage_calendars(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed calendars with ``id`` renamed to ``calendar_id``; slot templates stay JSON text."""
     return _models(spark, source_dir).staged_calendars
 
 
@@ -80,27 +87,33 @@ def _dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def dim_doctors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The doctor dimension, stored with its descriptions and read back."""
     return _dimension(spark, source_dir, "dim_doctors")
 
 
 def dim_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The patient dimension, stored with its descriptions and read back."""
     return _dimension(spark, source_dir, "dim_patients")
 
 
 def dim_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The address dimension, stored with its descriptions and read back."""
     return _dimension(spark, source_dir, "dim_addresses")
 
 
 def dim_calendars(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar dimension, stored with its descriptions and read back."""
     return _dimension(spark, source_dir, "dim_calendars")
 
 
 # -- booking fact and chains -----------------------------------------------------------------
 def union_booking_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both staged booking feeds as one relation; duplicates kept."""
     return _models(spark, source_dir).union_booking_feeds
 
 
 def attach_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every staged event of both feeds left-joined to its chain root in the change log."""
     m = _models(spark, source_dir)
     return bookings.attach_lineage(m.union_booking_feeds, m.staged_change_log)
 
@@ -114,14 +127,17 @@ def fact_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def full_refresh_booking_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The booking fact rebuilt from every landed row, whatever the stored table holds."""
     return fact_bookings(spark, source_dir)
 
 
 def latest_booking_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest event of every booking chain, with its chain id."""
     return _models(spark, source_dir).latest_booking_event
 
 
 def active_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest chain events without a cancellation time."""
     return _models(spark, source_dir).active_bookings
 
 
@@ -131,28 +147,35 @@ def doctor_made_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def booking_chain_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per booking chain: its events, first and last creation, latest event and status."""
     return bookings.booking_chain_summary(_models(spark, source_dir).fact_bookings)
 
 
 def dedupe_booking_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The last delivery of every (feed, id) of the raw feeds, with its number of copies."""
     raw = RawSources(spark, source_dir)
     return bookings.dedupe_booking_events(raw.bookings, raw.external_bookings)
 
 
 # -- scopes and flags ------------------------------------------------------------------------
 def doctor_booking_scope(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active latest events that count toward their doctor's monthly figures."""
     return _models(spark, source_dir).doctor_booking_scope
 
 
 def patient_booking_scope(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient-made latest events that count toward their patient's monthly figures."""
     return _models(spark, source_dir).patient_booking_scope
 
 
 def flag_first_visit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Doctor scope rows, flagged on each patient's first booking with the doctor."""
     return _models(spark, source_dir).flag_first_visit
 
 
 def flag_rebooking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient scope rows, flagged when made at most 30 days after the patient's previous
+    booking."""
     return _models(spark, source_dir).flag_rebooking
 
 
@@ -163,22 +186,29 @@ def doctor_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekly_doctor_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Doctor-made bookings per doctor, month and ISO week, with the week's full or partial
+    status."""
     return _models(spark, source_dir).weekly_doctor_bookings
 
 
 def doctor_month_engaged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each doctor-month of the grid is engaged: every full week meets the weekly
+    minimums."""
     return _models(spark, source_dir).doctor_month_engaged()
 
 
 def first_engagement_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each engaged doctor-month with the doctor's first engaged month."""
     return _models(spark, source_dir).first_engagement_month
 
 
 def doctor_patient_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct, new and new-from-marketplace patients per doctor-month with bookings."""
     return doctors.doctor_patient_counts(_models(spark, source_dir).flag_first_visit)
 
 
 def doctor_booking_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All, patient-made and doctor-made bookings per doctor-month with bookings."""
     return doctors.doctor_booking_counts(_models(spark, source_dir).doctor_booking_scope)
 
 
@@ -206,6 +236,7 @@ def fact_doctors_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def next_month_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each doctor-month beside the same doctor's new-patient counts one month later."""
     return doctors.next_month_metrics(_models(spark, source_dir).fact_doctors_engagement)
 
 
@@ -221,23 +252,29 @@ def mart_doctors_metrics_monthly(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def mart_doctors_metrics_literal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The doctor KPI mart read literally: same-month new patients, at-least comparisons, empty
+    weeks ignored."""
     return _models(spark, source_dir).mart_doctors_metrics_literal
 
 
 def doctor_metrics_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The doctor fact stored, then the doctor mart built from the stored fact and stored."""
     return builds.doctor_metrics_build(_store(spark, source_dir), _models(spark, source_dir))
 
 
 def approx_doctor_unique_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct patients per doctor-month, from HyperLogLog sketches."""
     return _models(spark, source_dir).approx_doctor_unique_patients
 
 
 # -- patient engagement ----------------------------------------------------------------------
 def patient_month_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings, Mobile App bookings and rebooking per patient-month with bookings."""
     return _models(spark, source_dir).patient_month_activity
 
 
 def patient_month_engaged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every patient-month of the grid with its bookings and whether the patient was engaged."""
     return _models(spark, source_dir).patient_month_engaged.select(
         "patient_id", "booking_month", "total_bookings", "mobile_bookings", "is_engaged"
     )
@@ -266,6 +303,7 @@ def mart_patients_metrics_monthly(spark: SparkSession, source_dir: str) -> DataF
 
 
 def patient_metrics_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The patient fact stored, then the patient mart built from the stored fact and stored."""
     return builds.patient_metrics_build(_store(spark, source_dir), _models(spark, source_dir))
 
 
@@ -275,23 +313,29 @@ def monthly_rebooking_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def patient_rebooking_literal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebooking per patient-month when any earlier booking counts, however long ago."""
     return _models(spark, source_dir).patient_rebooking_literal
 
 
 def approx_monthly_active_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct patients with a scoped booking per month, from HyperLogLog sketches."""
     return _models(spark, source_dir).approx_monthly_active_patients
 
 
 # -- builds and checks -----------------------------------------------------------------------
 def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every table built and stored (the booking fact loaded incrementally); one row count per
+    table."""
     return builds.full_build(spark, source_dir, _store(spark, source_dir))
 
 
 def source_freshness_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freshness of every raw source against the 24-hour limit at the run's check time."""
     return builds.source_freshness_run(spark, source_dir)
 
 
 def data_test_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every declared data test with its number of violations and whether it passed."""
     return builds.data_test_run(_models(spark, source_dir))
 
 
@@ -326,11 +370,13 @@ def bookings_freshness_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def booking_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booking ids used by both feeds or delivered with differing content."""
     raw = RawSources(spark, source_dir)
     return quality.booking_id_collisions(raw.bookings, raw.external_bookings)
 
 
 def orphan_booking_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct event references to a doctor, patient or calendar that has no row."""
     raw = RawSources(spark, source_dir)
     return quality.orphan_booking_references(
         raw.bookings, raw.external_bookings, raw.doctors, raw.patients, raw.calendars,
@@ -339,11 +385,13 @@ def orphan_booking_references(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def unlogged_booking_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed events the change log does not name, and log rows naming no delivered event."""
     raw = RawSources(spark, source_dir)
     return quality.unlogged_booking_events(raw.bookings, raw.external_bookings, raw.booking_change_log)
 
 
 def validate_booking_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw booking row that fails a row-level rule, one row per rule."""
     raw = RawSources(spark, source_dir)
     return quality.validate_booking_events(
         raw.bookings, raw.external_bookings, raw.doctors, raw.patients, raw.calendars,
