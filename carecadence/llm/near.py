@@ -19,12 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
-from carecadence.llm.tables import staged, text_slices
+from carecadence.llm.tables import discard, staged, text_slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# At a similarity of 0.8 a pair shares no band with a probability of 1 in 2 million.
-BANDS, BAND = 28, 4
+# At a similarity of 0.8 a pair shares no band with a probability of 1 in 200,000; at 0.4 it shares one
+# with a probability of 1 in 6.
+BANDS, BAND = 40, 6
+# Further rounds of comparisons end when no more than this share of them finds a link.
+FEW_LINKS = 0.01
 REGISTERS = BANDS * BAND
 
 
@@ -180,29 +183,39 @@ def _verified(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     return compared.filter(F.col("similarity") >= SIMILARITY).select("a", "b")
 
 
-def _classes(texts: DataFrame) -> DataFrame:
-    """Classes of distinct texts (id, bands, bag): node, root for each text linked to another.
+def _classes(texts: DataFrame, bags: DataFrame) -> DataFrame:
+    """Classes of distinct texts (id, size, bands): node, root for each text linked to another.
 
-    First every text is compared with the smallest id of each of its bands' buckets, which already joins
-    most copies. Then only texts still in different classes are compared with each other, bucket by
-    bucket, so a large group of copies never makes all its pairs.
+    Texts with a band in common are a bucket. In each round every bucket has a centre, with which its
+    members of other classes are compared: as many pairs as members, however large a group of copies is.
+    Rounds change the centres and go on until one finds next to no new link.
     """
-    size = F.octet_length("bag")
-    buckets = staged(texts.select("id", size.alias("size"), F.explode("bands").alias("band")))
-    shared = buckets.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("last")).filter("a < last")
-    first = buckets.join(shared.select("band", "a"), "band").filter("a < id").select("a", F.col("id").alias("b")).distinct()
-    links = staged(_verified(first, texts))
-    roots = components(links)
-    member = buckets.join(shared.select("band"), "band", "left_semi")
-    member = member.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed = member.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    member = staged(member.join(mixed.select("band"), "band", "left_semi"))
-    one, other = (member.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "size"))) for side in "ab")
-    close = (F.col("id_a") < F.col("id_b")) & (F.col("root_a") != F.col("root_b"))
-    close &= F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")
-    rest = one.join(other, "band").filter(close).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    more = staged(_verified(rest.join(first, ["a", "b"], "left_anti"), texts))
-    return components(links.unionAll(more))
+    buckets = staged(texts.select("id", "size", F.explode("bands").alias("band")))
+    shared = buckets.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+    members = staged(buckets.join(shared.select("band"), "band", "left_semi"))
+    discard(buckets)
+    links = roots = None
+    turn = 0
+    while True:
+        now = members.withColumn("root", F.col("id"))
+        if roots:
+            known = roots.select(F.col("node").alias("id"), F.col("root").alias("known"))
+            now = members.join(known, "id", "left").select("id", "size", "band", F.coalesce("known", "id").alias("root"))
+        order = F.xxhash64("root", F.lit(turn)) if turn else F.col("id")
+        centre = now.groupBy("band").agg(F.min(F.struct(order.alias("order"), "id", "root", "size")).alias("centre"))
+        size = F.col("centre.size")
+        close = F.least("size", size) >= SIMILARITY * F.greatest("size", size)
+        pairs = now.join(centre, "band").filter((F.col("root") != F.col("centre.root")) & close)
+        pairs = pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
+        pairs = staged(pairs.distinct())
+        new = staged(_verified(pairs, bags))
+        found, compared = new.count(), pairs.count()
+        if found or not roots:
+            links = links.unionAll(new) if links else new
+            roots = components(links)
+        if turn and found <= FEW_LINKS * compared:
+            return roots
+        turn += 1
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -217,8 +230,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sketched = docs.select(F.col(key).cast("long").alias("id"), _sketch.asNondeterministic()(text).alias("sketch"))
     rows = staged(sketched.filter("id IS NOT NULL").select("id", "sketch.*"))
     firsts = staged(rows.filter("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("id")))
-    texts = rows.join(firsts, ["same", "id"], "left_semi").dropDuplicates(["same"]).select("id", "bands", "bag")
-    roots = _classes(staged(texts)).withColumnRenamed("node", "first")
+    texts = rows.select("id", "same", F.octet_length("bag").alias("size"), "bands").join(firsts, ["same", "id"], "left_semi")
+    roots = _classes(texts, rows.select("id", "bag")).withColumnRenamed("node", "first")
     found = firsts.withColumnRenamed("id", "first").join(roots, "first", "left")
     found = found.select("same", F.coalesce("root", "first").alias("class_id"))
     return rows.select("id", "same").join(found, "same", "left").select(
