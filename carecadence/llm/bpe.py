@@ -18,6 +18,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
@@ -269,3 +270,17 @@ def decoded(ids: Column | str, path: str) -> Column:
         return pa.array([model.decode(np.frombuffer(i.as_buffer(), dtype="<u4")) for i in batch], pa.string())
 
     return decode.asNondeterministic()(ids)
+
+
+@cache
+def library_encoding(path: str) -> tiktoken.Encoding:
+    """The tiktoken library's encoder for a plain byte-level tokenizer file: the same ids, faster, where
+    no decoding or lower-casing is asked for."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    if spec["normalizer"] or spec["model"].get("end_of_word_suffix"):
+        raise ValueError(f"{path}: not a plain byte-level tokenizer")
+    byte_of = _printable_bytes()
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items()}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    return tiktoken.Encoding("file", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special)

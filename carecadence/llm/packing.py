@@ -20,15 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecadence.llm.bpe import tokenizer
+from carecadence.llm.bpe import library_encoding
 from carecadence.llm.tables import staged, text_slices
 
 SEQUENCE = 2048
 END_OF_TEXT = 1
-# Remainders are cut to this length: smaller items fill sequences more evenly.
-PIECE = 512
+# A longer remainder is cut in three: smaller items fill sequences more evenly.
+PIECE = 1024
 # Remainders are dealt in groups of about this many tokens: enough sequences for little padding.
-GROUP_TOKENS = 1 << 20
+GROUP_TOKENS = 1 << 19
+MOST_TASKS = 10_000  # that deal groups
 
 
 def balanced(sizes: list[int], parts: int) -> list[list[int]]:
@@ -44,12 +45,12 @@ def balanced(sizes: list[int], parts: int) -> list[list[int]]:
     while len(heap) > 1:
         _, order, one = heapq.heappop(heap)
         _, _, other = heapq.heappop(heap)
-        # Where there are more non-empty parts than allowed, the emptiest of one packing meet the fullest
-        # of the other, the very emptiest the very fullest.
+        # Fullest parts of one packing meet emptiest of the other. Empty ones come first; only where too few
+        # are empty do filled parts meet.
         shared = max(0, len(one) + len(other) - parts)
-        alone = len(one) - shared
-        met = [(a + b, x + y) for (a, x), (b, y) in zip(one[alone:], other[:shared][::-1], strict=True)]
-        merged = sorted(one[:alone] + met + other[shared:], key=lambda part: -part[0])
+        alone, free = len(one) - shared, len(other) - shared
+        met = [(a + b, x + y) for (a, x), (b, y) in zip(one[alone:], reversed(other[free:]), strict=True)]
+        merged = sorted(one[:alone] + met + other[:free], key=lambda part: -part[0])
         least = merged[-1][0] if len(merged) == parts else 0
         heapq.heappush(heap, (least - merged[0][0], order, merged))
     return [items for _, items in heap[0][2]] if heap else []
@@ -67,15 +68,17 @@ def deal(sizes: list[int], capacity: int = SEQUENCE) -> list[list[int]]:
 
 def _pieces(path: str, with_ids: bool) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = tokenizer(path)
+        model = library_encoding(path)
         for batch in batches:
             keys, at = batch.column(0), 0
             for texts in text_slices(batch.column(1)):
                 rows: list[tuple] = []
                 for i, text in enumerate(texts.to_pylist(), at):
-                    ids = np.append(model.encode(text or ""), np.uint32(END_OF_TEXT)).astype("<u4")
+                    ids = np.append(model.encode_to_numpy(text or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
                     full = len(ids) // SEQUENCE * SEQUENCE
-                    cuts = [*range(0, full, SEQUENCE), *range(full, len(ids), PIECE), len(ids)]
+                    rest = len(ids) - full
+                    thirds = [full, full + rest // 3, full + 2 * rest // 3] if rest > PIECE else [full] if rest else []
+                    cuts = [*range(0, full, SEQUENCE), *thirds, len(ids)]
                     for start, end in pairwise(cuts):
                         piece = ids[start:end].tobytes()
                         rows.append((i, start, len(piece) // 4, zlib.crc32(piece), len(ids), piece if with_ids else None))
@@ -122,10 +125,10 @@ def packed(
     short = pieces.filter(F.col("length") < SEQUENCE).select("piece", "length")
     tokens = short.agg(F.sum("length")).first()[0] or 0
     groups = max(1, round(tokens / GROUP_TOKENS))
-    dealt = (
-        short.groupBy(F.pmod(F.xxhash64("piece"), F.lit(groups)).alias("group"))
-        .applyInPandas(_deal_group, "piece long, sequence_id long, offset long")
-    )
+    grouped = short.withColumn("group", F.pmod(F.xxhash64("piece"), F.lit(groups)))
+    # A stated number of partitions: groups are small but take long, and would else be put into one task.
+    grouped = grouped.repartition(min(groups, MOST_TASKS), "group")
+    dealt = grouped.groupBy("group").applyInPandas(_deal_group, "piece long, sequence_id long, offset long")
     full = pieces.filter(F.col("length") == SEQUENCE)
     columns = [c for c in pieces.columns if c not in ("piece", "ids")]
     tail = ["ids"] if with_ids else []
