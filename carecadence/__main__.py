@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,7 @@ from carecadence.settings import configure
 # Job name -> (job, column that must be true on every report row, or None).
 COMMANDS = {
     "build": (jobs.full_build, None),
+    "refresh": (partial(jobs.full_build, full_refresh=True), None),
     "freshness": (jobs.source_freshness_run, "is_fresh"),
     "test": (jobs.data_test_run, "passed"),
 }

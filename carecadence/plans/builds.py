@@ -9,6 +9,7 @@ storage: a lost executor re-reads a table instead of recomputing the chain behin
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,11 +94,14 @@ def full_build(
     store: TableStore,
     as_of: str | dt.date | None = None,
     load_id: str | None = None,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Build every stored relation and return one row per relation with its stored row count.
 
-    The booking fact is loaded incrementally under ``load_id`` (default: the run date), so
-    rerunning the same build adds nothing; everything else is overwritten.
+    The booking fact is loaded incrementally: each run adds the events whose id is not stored, so
+    a rerun over the same landings adds nothing. A run gets a ``load_id`` of its own unless one is
+    given; a given id that is already committed skips the load. ``full_refresh`` rebuilds the fact,
+    which applies late log rows and cancellations. Everything else is overwritten.
     """
     models = BookingModels(spark, source_dir, as_of)
     publish_staging(models)
@@ -109,7 +113,8 @@ def full_build(
         models.staged_bookings,
         models.staged_external_bookings,
         models.staged_change_log,
-        batch_id=load_id or f"load-{models.as_of}",
+        batch_id=load_id or f"load-{uuid.uuid4().hex}",
+        full_refresh=full_refresh,
     )
     # The stored fact feeds both engagement facts; a checkpoint in the cluster's shared folder
     # pins its latest-event ranking so neither branch recomputes it.

@@ -323,10 +323,10 @@ def approx_monthly_active_patients(spark: SparkSession, source_dir: str) -> Data
 
 
 # -- builds and checks -----------------------------------------------------------------------
-def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_build(spark: SparkSession, source_dir: str, full_refresh: bool = False) -> DataFrame:
     """Every table built and stored (the booking fact loaded incrementally); one row count per
     table."""
-    return builds.full_build(spark, source_dir, _store(spark, source_dir))
+    return builds.full_build(spark, source_dir, _store(spark, source_dir), full_refresh=full_refresh)
 
 
 def source_freshness_run(spark: SparkSession, source_dir: str) -> DataFrame:
