@@ -222,7 +222,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """``key`` and class_id, the smallest key of the class, for each row.
 
     Words are parted by white space and count as written. Two texts are linked if the weighted Jaccard
-    similarity of their shingles is 0.8 or more; a class is all that links connect. Texts with the same
+    similarity of their shingles is 0.8 or more; a class is what links found connect. In crowded buckets a few
+    links close to 0.8 may stay unfound (``FEW_LINKS``). Texts with the same
     words are always one class; each text that is null or has no words is its own. Rows with one key are
     taken as one document; rows without a key are left out. An empty table gives an empty result. Other
     columns are ignored.
