@@ -1,29 +1,23 @@
 """Streaming de-duplication of re-delivered booking events.
 
-Both booking feeds are read as file streams from their landing folders. Events are keyed by
-(feed, id); the first delivery of a key is emitted and remembered in the state store, later
-deliveries are dropped. Within one micro-batch several deliveries of a key may arrive together,
-so the earliest ``loaded_at`` among them is the one kept. Progress and state live in the
-checkpoint folder, and the Parquet file sink commits each micro-batch exactly once, so the job
-can be stopped and restarted at any point.
+Both booking feeds are read as file streams from their landing folders. A streaming aggregation
+keeps the delivery with the earliest ``loaded_at`` of each (feed, id) in the state store. Every
+micro-batch writes the ids it saw to a folder of its own, named by the batch: a batch that is
+repeated after a failure replaces its folder, so the job can be stopped and restarted at any point.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carecadence.sources.schemas import BOOKING_EVENT
 
 OUTPUT_SCHEMA = T.StructType([T.StructField("feed", T.StringType())] + BOOKING_EVENT.fields)
-STATE_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-_TIE_BREAK = [f.name for f in BOOKING_EVENT.fields if f.name not in ("id", "loaded_at")]
 
 
 def read_feed_streams(
@@ -42,33 +36,13 @@ def read_feed_streams(
     return out
 
 
-def _first_delivery(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    # Fold Arrow batch by batch, keeping only the earliest row so far: a much re-delivered id
-    # never has all its copies in memory at once.
-    order = ["loaded_at", *_TIE_BREAK]
-    earliest = None
-    for batch in batches:
-        rows = batch if earliest is None else pd.concat([earliest, batch], ignore_index=True)
-        earliest = rows.sort_values(order, kind="mergesort", na_position="last").head(1)
-    if earliest is None:
-        return
-    state.update((True,))
-    yield earliest[[f.name for f in OUTPUT_SCHEMA.fields]]
-
-
-def dedupe_booking_stream(events: DataFrame) -> DataFrame:
-    """First delivery of each (feed, id) of a streaming feed relation."""
-    return events.groupBy("feed", "id").applyInPandasWithState(
-        _first_delivery,
-        outputStructType=OUTPUT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """The delivery with the earliest ``loaded_at`` of each (feed, id), of a stream or a table.
+    Deliveries without a load time come last; the other columns only make the pick repeatable."""
+    content = [f.name for f in BOOKING_EVENT.fields if f.name not in ("id", "loaded_at")]
+    order = F.struct(F.col("loaded_at").isNull().alias("undated"), "loaded_at", *content)
+    first = events.groupBy("feed", "id").agg(F.min(order).alias("_first"))
+    return first.select("feed", "id", "_first.*").select(*OUTPUT_SCHEMA.names)
 
 
 def start_dedupe(
@@ -79,14 +53,17 @@ def start_dedupe(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the de-duplication stream into a Parquet folder. With ``available_now`` it
+    """Start the de-duplication stream into a folder of Parquet files. With ``available_now`` it
     processes everything landed so far and stops; otherwise it runs until stopped."""
-    deduped = dedupe_booking_stream(read_feed_streams(spark, feed_paths, max_files_per_trigger))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
+
+    deduped = first_deliveries(read_feed_streams(spark, feed_paths, max_files_per_trigger))
     writer = (
-        deduped.writeStream.format("parquet")
-        .option("path", output_path)
+        deduped.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
+        .outputMode("update")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -94,5 +71,7 @@ def start_dedupe(
 
 
 def read_deduped(spark: SparkSession, output_path: str) -> DataFrame:
-    """The de-duplicated events committed so far (the sink's log lists committed files only)."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(output_path)
+    """The de-duplicated events written so far. An id delivered again in a later micro-batch was
+    written again, so the copies are folded here."""
+    written = spark.read.schema(OUTPUT_SCHEMA).parquet(output_path)
+    return first_deliveries(written)

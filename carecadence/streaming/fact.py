@@ -1,54 +1,32 @@
 """The booking fact maintained from streams of both feeds and the change log.
 
-A booking id's fact rows are every distinct content delivered for it, times every distinct
-root the log names for it (or a NULL root while the log names none). Log rows may arrive after
-their events, so an id first stored as unlogged must later be replaced by its logged rows.
-
-The stream keeps, per booking id, its distinct contents and roots in the state store
-(``applyInPandasWithState``). Whenever a micro-batch changes an id, it emits the id's complete
-fact rows stamped with a new version number; the Parquet sink appends them exactly once. The
-fact is the newest version of every id, so a replaced NULL-root row disappears from it. State
-per id holds a handful of values, and only ids touched by a micro-batch are re-emitted.
+A booking id's fact rows are every distinct content delivered for it, times every distinct root the
+log names for it (or a NULL root while the log names none). Log rows may arrive after their events.
+
+The stream drops repeated events and log rows, writes each event once without a root as it arrives,
+and joins events and log rows on the booking id: whichever comes second finds the other in the state
+store, and the logged row is written then. A reader leaves out the rows without a root of every id
+that has logged rows. Progress and state live in the checkpoint folder, and the Parquet file sink
+commits each micro-batch exactly once.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carecadence.operators.bookings import EVENT_COLUMNS, FACT_COLUMNS
+from carecadence.operators.skew import splittable_join
 from carecadence.sources.schemas import BOOKING_EVENT, CHANGE_LOG
 
-_CONTENT = EVENT_COLUMNS[1:]  # every fact column of an event except booking_id
-_TIMESTAMPS = ("created_at", "canceled_at")
-
-CHANGE_SCHEMA = T.StructType(
-    [T.StructField("booking_id", T.LongType()), T.StructField("version", T.LongType())]
-    + [
-        T.StructField(c, T.LongType())
-        for c in ("original_booking_id", "calendar_id", "doctor_id", "patient_id")
-    ]
-    + [
-        T.StructField("created_at", T.TimestampNTZType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("booked_by", T.StringType()),
-        T.StructField("canceled_at", T.TimestampNTZType()),
-    ]
-)
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("contents", T.StringType()),
-        T.StructField("roots", T.StringType()),
-    ]
+STREAMED_SCHEMA = T.StructType(
+    [T.StructField("original_booking_id", T.LongType()), T.StructField("booking_id", T.LongType())]
+    + [BOOKING_EVENT[c] for c in EVENT_COLUMNS[1:]]
+    + [T.StructField("is_logged", T.BooleanType())]
 )
 
 
@@ -57,105 +35,29 @@ def read_input_streams(
     feed_paths: Mapping[str, str],
     log_path: str,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Feed events and log rows as one stream: ``kind`` is ``event`` or ``log``."""
+) -> tuple[DataFrame, DataFrame]:
+    """The events of all feeds, and the change log, as streams without repeated rows."""
 
-    def reader(schema: T.StructType):
-        r = spark.readStream.schema(schema)
+    def stream(schema: T.StructType, path: str) -> DataFrame:
+        reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
-            r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-        return r
-
-    parts = [
-        reader(BOOKING_EVENT)
-        .parquet(path)
-        .select(
-            F.lit("event").alias("kind"),
-            F.col("id").alias("booking_id"),
-            F.lit(None).cast("bigint").alias("original_booking_id"),
-            *_CONTENT,
-        )
-        for path in feed_paths.values()
-    ]
-    log = reader(CHANGE_LOG).parquet(log_path)
-    parts.append(
-        log.select(
-            F.lit("log").alias("kind"),
-            "booking_id",
-            "original_booking_id",
-            *[F.lit(None).cast(BOOKING_EVENT[c].dataType).alias(c) for c in _CONTENT],
-        )
-    )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-_IDS = ("calendar_id", "doctor_id", "patient_id")
-
-
-def _plain(value, column: str):
-    """A state-store friendly value: microseconds for timestamps, int ids, str text."""
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
-        return None
-    if column in _TIMESTAMPS:
-        return int(pd.Timestamp(value).value // 1000)
-    if column in _IDS:
-        return int(value)
-    return str(value)
-
-
-def _from_plain(value, column: str):
-    if value is not None and column in _TIMESTAMPS:
-        return pd.Timestamp(value * 1000)
-    return value
-
-
-def _fact_rows(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    booking_id = int(key[0])
-    if state.exists:
-        version, contents_json, roots_json = state.get
-        contents = {tuple(c) for c in json.loads(contents_json)}
-        roots = set(json.loads(roots_json))
-    else:
-        version, contents, roots = 0, set(), set()
-    before = (len(contents), len(roots))
-    for batch in batches:
-        for row in batch[batch["kind"] == "event"].to_dict("records"):
-            contents.add(tuple(_plain(row[c], c) for c in _CONTENT))
-        for root in batch.loc[batch["kind"] == "log", "original_booking_id"].dropna():
-            roots.add(int(root))
-    if (len(contents), len(roots)) == before and state.exists:
-        return
-    version += 1
-    state.update(
-        (version, json.dumps(sorted(contents, key=repr)), json.dumps(sorted(roots)))
-    )
-    if not contents:
-        return
-    records = []
-    for content in contents:
-        values = {c: _from_plain(v, c) for c, v in zip(_CONTENT, content)}
-        for root in sorted(roots) or [None]:
-            records.append({"booking_id": booking_id, "version": version, "original_booking_id": root, **values})
-    out = pd.DataFrame.from_records(records, columns=[f.name for f in CHANGE_SCHEMA.fields])
-    for c in ("original_booking_id", "calendar_id", "doctor_id", "patient_id"):
-        out[c] = out[c].astype("Int64")
-    yield out
-
-
-def fact_change_stream(inputs: DataFrame) -> DataFrame:
-    """Versioned complete fact rows of every booking id a micro-batch changes."""
-    return inputs.groupBy("booking_id").applyInPandasWithState(
-        _fact_rows,
-        outputStructType=CHANGE_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(path)
+
+    events = None
+    for path in feed_paths.values():
+        feed = stream(BOOKING_EVENT, path).withColumnRenamed("id", "booking_id").select(*EVENT_COLUMNS)
+        events = feed if events is None else events.unionByName(feed)
+    log = stream(CHANGE_LOG, log_path).select("original_booking_id", "booking_id")
+    return events.dropDuplicates(), log.dropDuplicates()
+
+
+def streamed_fact_rows(events: DataFrame, log: DataFrame) -> DataFrame:
+    """Every event once without a root, and once more for each of its log rows."""
+    alone = events.withColumn("original_booking_id", F.lit(None).cast("bigint"))
+    logged = events.join(log, "booking_id")
+    rows = alone.withColumn("is_logged", F.lit(False)).unionByName(logged.withColumn("is_logged", F.lit(True)))
+    return rows.select(*STREAMED_SCHEMA.names)
 
 
 def start_booking_fact_stream(
@@ -167,12 +69,10 @@ def start_booking_fact_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the streaming booking fact into a Parquet folder of versioned fact rows."""
-    changes = fact_change_stream(
-        read_input_streams(spark, feed_paths, log_path, max_files_per_trigger)
-    )
+    """Start the streaming booking fact into a Parquet folder (see ``read_streamed_fact``)."""
+    rows = streamed_fact_rows(*read_input_streams(spark, feed_paths, log_path, max_files_per_trigger))
     writer = (
-        changes.writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .option("path", output_path)
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")
@@ -183,12 +83,9 @@ def start_booking_fact_stream(
 
 
 def read_streamed_fact(spark: SparkSession, output_path: str) -> DataFrame:
-    """The booking fact as of the stream's last committed micro-batch: each booking id's rows
-    of its newest version."""
-    changes = spark.read.schema(CHANGE_SCHEMA).parquet(output_path)
-    newest = F.max("version").over(Window.partitionBy("booking_id"))
-    return (
-        changes.withColumn("_newest", newest)
-        .filter(F.col("version") == F.col("_newest"))
-        .select(*FACT_COLUMNS)
-    )
+    """The booking fact as of the stream's last committed micro-batch."""
+    rows = spark.read.schema(STREAMED_SCHEMA).parquet(output_path)
+    logged = rows.filter("is_logged")
+    ids = logged.select("booking_id").distinct()
+    unlogged = splittable_join(rows.filter("NOT is_logged"), ids, "booking_id", "left_anti")
+    return logged.unionByName(unlogged).select(*FACT_COLUMNS)

@@ -83,3 +83,25 @@ def test_streamed_fact_replaces_unlogged_rows_when_the_log_arrives(spark, tmp_pa
     assert {(r["booking_id"], r["original_booking_id"]) for r in streamed.collect()} == {
         (10, 10), (11, 10)
     }
+
+
+def test_streams_keep_large_ids_and_far_dates(spark, tmp_path):
+    feed, log = str(tmp_path / "bookings"), str(tmp_path / "log")
+    big, far = 2**53 + 1, dt.datetime(9999, 12, 31)
+    _deliver(spark, feed, [
+        _event(id=big, patient_id=None, end_at=far, loaded_at=DAY),
+        _event(id=big, patient_id=big, end_at=far, loaded_at=DAY + dt.timedelta(days=1)),
+        _event(id=big + 2, patient_id=big, canceled_at=far),
+    ], BOOKING_EVENT)
+    _deliver(spark, log, [(big, big, DAY), (big, big + 2, DAY)], CHANGE_LOG)
+    _run(dedupe.start_dedupe(spark, {"bookings": feed}, str(tmp_path / "out"), str(tmp_path / "ckpt")))
+    first = dedupe.read_deduped(spark, str(tmp_path / "out")).collect()
+    assert {(r["id"], r["patient_id"], r["end_at"]) for r in first} == {(big, None, far), (big + 2, big, None)}
+
+    _run(fact.start_booking_fact_stream(
+        spark, {"bookings": feed}, log, str(tmp_path / "fact"), str(tmp_path / "fact_ckpt")))
+    streamed = fact.read_streamed_fact(spark, str(tmp_path / "fact")).collect()
+    events = spark.read.schema(BOOKING_EVENT).parquet(feed).withColumnRenamed("id", "booking_id")
+    batch = bookings.fact_from_events(events, spark.read.schema(CHANGE_LOG).parquet(log)).collect()
+    assert len(batch) == 3
+    assert sorted(streamed, key=str) == sorted(batch, key=str)
