@@ -4,9 +4,7 @@ A booking chain is every event that shares a root in the change log: a move crea
 event, and the log maps each event to the chain's first event. The booking fact carries every
 event with its root; the latest event of a chain is its final state.
 
-Partitioning: the fact is built with a single exchange per input, both hashed on
-``booking_id``, so deduplication and the lineage join share one partitioning, and repeated
-deliveries fold map-side before that exchange. The chain window keeps each task's newest event
+Partitioning: repeated deliveries fold map-side before the exchanges of the fact. The chain window keeps each task's newest event
 per chain before its exchange on ``chain_id``, so a long chain never moves whole.
 """
 
@@ -71,28 +69,13 @@ def fact_bookings(marketplace: DataFrame, external: DataFrame, change_log: DataF
 def fact_from_events(events: DataFrame, change_log: DataFrame) -> DataFrame:
     """The booking fact of already-unioned staged events (see ``fact_bookings``).
 
-    Each input is folded to one row per ``booking_id``: the set of its distinct contents, and
-    the set of its distinct roots. The sets are built map-side before the exchange, so however
-    many copies of an event or log row are delivered, each task sends one row per id; both
-    folds come out hashed on ``booking_id``, so the lineage join adds no exchange. A set holds
-    only an id's distinct contents (or roots), normally one. The join then explodes them:
-    every content with every root, or a NULL root when the log names none.
+    Repeated events and log rows are dropped first, map-side before any exchange, and no id's rows
+    are ever gathered into one value: an id delivered with millions of contents costs millions of
+    plain rows, which the join can spill and adaptive execution can split.
     """
-    contents = EVENT_COLUMNS[1:]
-    distinct_events = events.groupBy("booking_id").agg(
-        F.collect_set(F.struct(*contents)).alias("_contents")
-    )
-    roots = change_log.groupBy("booking_id").agg(
-        F.collect_set("original_booking_id").alias("_roots")
-    )
-    return (
-        distinct_events.join(roots, "booking_id", "left")
-        .select("booking_id", F.explode("_contents").alias("_event"), "_roots")
-        .select(
-            "booking_id", "_event.*", F.explode_outer("_roots").alias("original_booking_id")
-        )
-        .select(*FACT_COLUMNS)
-    )
+    distinct_events = events.select(*EVENT_COLUMNS).distinct()
+    roots = change_log.select("original_booking_id", "booking_id").distinct()
+    return distinct_events.join(roots, "booking_id", "left").select(*FACT_COLUMNS)
 
 
 def chain_id(fact: DataFrame) -> Column:

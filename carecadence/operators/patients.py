@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecadence.functions.predicates import is_mobile
-from carecadence.operators.skew import salted_join
+from carecadence.operators.skew import splittable_join
 
 KEY = ["patient_id", "booking_month"]
 
@@ -67,22 +67,18 @@ def _booking_days(scope: DataFrame, max_days: int | None) -> DataFrame:
     return days.withColumn("_first_is_rebooking", close_enough)
 
 
-def flag_rebooking(
-    scope: DataFrame, max_days: int | None = 30, hot: dict | None = None
-) -> DataFrame:
+def flag_rebooking(scope: DataFrame, max_days: int | None = 30) -> DataFrame:
     """Adds ``is_rebooking`` to patient scope rows. Within a patient, rows are ordered by
     creation time, then booking id; a row is a rebooking when it has a predecessor at most
     ``max_days`` calendar days earlier (dates only). Every row after the first of its day has a
     same-day predecessor, so it is a rebooking; ``max_days=None`` accepts any gap.
 
-    The day summaries are joined back to the rows on (patient, day); ``hot`` maps busy
-    ``(patient_id, day)`` pairs to row counts (``skew.hot_keys`` over ``patient_id`` and
-    ``_day``), whose rows are salted over several tasks."""
+    The day summaries are joined back to the rows on (patient, day)."""
     days = _booking_days(scope, max_days).select(
         "patient_id", "_day", "_first", "_first_is_rebooking"
     )
     rows = scope.withColumn("_day", F.col("created_at").cast("date"))
-    flagged = salted_join(rows, days, ["patient_id", "_day"], hot or {})
+    flagged = splittable_join(rows, days, ["patient_id", "_day"])
     return flagged.select(
         *scope.columns,
         F.when(_order() == F.col("_first"), F.col("_first_is_rebooking"))

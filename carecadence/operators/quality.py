@@ -2,21 +2,21 @@
 
 Each check is a lazy DataFrame of violations (empty means pass); only counts reach the driver.
 Checks aggregate before they join, so a hot value (a busy doctor id) is folded map-side into
-one row per task before any exchange or anti join sees it. The row-level reference checks
-cannot fold rows, so they salt busy ids over several tasks instead (``skew.salted_join``).
+one row per task before any exchange or anti join sees it. The row-level checks first find the
+offending values that way, then keep the rows that hold one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecadence.functions.predicates import ACCEPTED_BOOKED_BY
 from carecadence.operators.bookings import RAW_FEED_COLUMNS, label_feeds
-from carecadence.operators.skew import hot_keys, salted_join
+from carecadence.operators.skew import splittable_join
 
 
 def check_primary_key(df: DataFrame, column: str) -> DataFrame:
@@ -103,13 +103,20 @@ REFERENCES = (
 )
 
 
-def reference_hot_keys(marketplace_raw: DataFrame, external_raw: DataFrame) -> dict[str, dict]:
-    """For the event id and each reference column, the values holding a large share of the
-    delivered rows of both feeds (see ``skew.hot_keys``): a busy doctor's rows, or the copies
-    of a much re-delivered event, are salted in the row-level checks."""
-    columns = ["id"] + [c for c, _ in REFERENCES]
-    feeds = marketplace_raw.select(*columns).unionByName(external_raw.select(*columns))
-    return {column: hot_keys(feeds, column) for column in columns}
+def _references() -> Column:
+    """The references of a booking row as an array of (column_name, value)."""
+    return F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c, _ in REFERENCES])
+
+
+def missing_references(feeds: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Distinct (column_name, value) that booking rows refer to and no parent row has."""
+    values = feeds.select(F.explode(_references()).alias("_ref")).select("_ref.*")
+    known = None
+    for column, parent in REFERENCES:
+        ids = parents[parent].select(F.lit(column).alias("column_name"), F.col("id").alias("value"))
+        known = ids if known is None else known.unionByName(ids)
+    values = values.filter(F.col("value").isNotNull()).distinct()
+    return values.join(known.distinct(), ["column_name", "value"], "left_anti")
 
 
 def orphan_booking_references(
@@ -118,24 +125,16 @@ def orphan_booking_references(
     doctors: DataFrame,
     patients: DataFrame,
     calendars: DataFrame,
-    hot: Mapping[str, dict] | None = None,
 ) -> DataFrame:
     """One row per distinct (event id, reference column, value) whose non-NULL value has no
-    doctor, patient or calendar row. ``hot`` (from ``reference_hot_keys``) names busy ids per
-    column, whose rows are salted over several tasks."""
-    hot = hot or {}
+    doctor, patient or calendar row."""
     parents = {"doctors": doctors, "patients": patients, "calendars": calendars}
-    feeds = marketplace_raw.select("id", *[c for c, _ in REFERENCES]).unionByName(
-        external_raw.select("id", *[c for c, _ in REFERENCES])
-    )
-    out = None
-    for column, parent in REFERENCES:
-        refs = feeds.filter(F.col(column).isNotNull()).select("id", F.col(column).alias("value"))
-        keys = parents[parent].select(F.col("id").alias("value")).distinct()
-        orphans = salted_join(refs.distinct(), keys, "value", hot.get(column, {}), "left_anti")
-        orphans = orphans.select("id", F.lit(column).alias("column_name"), "value")
-        out = orphans if out is None else out.unionByName(orphans)
-    return out
+    columns = ["id", *[c for c, _ in REFERENCES]]
+    feeds = marketplace_raw.select(*columns).unionByName(external_raw.select(*columns))
+    refs = feeds.select("id", F.explode(_references()).alias("_ref")).select("id", "_ref.*")
+    missing = missing_references(feeds, parents)
+    orphans = splittable_join(refs, missing, ["column_name", "value"], "left_semi")
+    return orphans.distinct()
 
 
 def unlogged_booking_events(
@@ -165,39 +164,36 @@ def validate_booking_events(
     patients: DataFrame,
     calendars: DataFrame,
     accepted: Sequence[str] = ACCEPTED_BOOKED_BY,
-    hot: Mapping[str, dict] | None = None,
 ) -> DataFrame:
     """One row per failing raw booking row and rule: ``repeated_id`` (the id has more than one
     distinct row across both feeds, ``loaded_at`` ignored), ``unknown_doctor``,
     ``unknown_patient``, ``unknown_calendar`` (non-NULL reference without a parent row) and
     ``booked_by_not_accepted`` (not exactly one of the accepted values; NULL passes). Exact
-    re-deliveries each give their own row. ``hot`` (from ``reference_hot_keys``) names busy
-    values of the event id and of each reference column, whose rows are salted over several
-    tasks."""
-    hot = hot or {}
+    re-deliveries each give their own row."""
+    parents = {"doctors": doctors, "patients": patients, "calendars": calendars}
     feeds = label_feeds(marketplace_raw, external_raw)
     content = [c for c in RAW_FEED_COLUMNS if c not in ("id", "loaded_at")]
     out_columns = ["feed", "id", "loaded_at", "rule"]
 
-    repeated_ids = (
+    # An id is repeated when its rows differ; comparing a digest's extremes keeps two numbers per id.
+    digest = F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256)
+    repeated = (
         feeds.groupBy("id")
-        .agg(F.count_distinct(F.struct(*content)).alias("_variants"))
-        .filter(F.col("_variants") > 1)
-        .select("id")
+        .agg(F.min(digest).alias("_low"), F.max(digest).alias("_high"))
+        .filter(F.col("_low") != F.col("_high"))
+        .select(F.lit("id").alias("column_name"), F.col("id").alias("value"))
     )
-    repeated = salted_join(feeds, repeated_ids, "id", hot.get("id", {}), "left_semi")
-    results = [repeated.withColumn("rule", F.lit("repeated_id"))]
-    parents = {"doctors": doctors, "patients": patients, "calendars": calendars}
-    for column, parent in REFERENCES:
-        keys = parents[parent].select(F.col("id").alias(column)).distinct()
-        referencing = feeds.filter(F.col(column).isNotNull())
-        missing = salted_join(referencing, keys, column, hot.get(column, {}), "left_anti")
-        results.append(missing.withColumn("rule", F.lit(f"unknown_{column[:-3]}")))
-    results.append(
-        feeds.filter(F.col("booked_by").isNotNull() & ~F.col("booked_by").isin(list(accepted)))
-        .withColumn("rule", F.lit("booked_by_not_accepted"))
+    offending = missing_references(feeds, parents).unionByName(repeated)
+    held = F.concat(_references(), F.array(F.struct(F.lit("id").alias("column_name"), F.col("id").alias("value"))))
+    rows = feeds.select("feed", "id", "loaded_at", F.explode(held).alias("_ref"))
+    rows = rows.select("feed", "id", "loaded_at", "_ref.*")
+    failing = splittable_join(rows, offending, ["column_name", "value"], "left_semi")
+    rule = F.when(F.col("column_name") == "id", "repeated_id")
+    for column, _ in REFERENCES:
+        rule = rule.when(F.col("column_name") == column, f"unknown_{column[:-3]}")
+    unaccepted = feeds.filter(F.col("booked_by").isNotNull() & ~F.col("booked_by").isin(list(accepted)))
+    return (
+        failing.withColumn("rule", rule)
+        .select(*out_columns)
+        .unionByName(unaccepted.withColumn("rule", F.lit("booked_by_not_accepted")).select(*out_columns))
     )
-    out = results[0].select(*out_columns)
-    for r in results[1:]:
-        out = out.unionByName(r.select(*out_columns))
-    return out

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carecadence.functions.dates import SPINE_START, last_spine_month, month_start, spine_end
 from carecadence.functions.predicates import booked_by_role
-from carecadence.operators.skew import salted_join
+from carecadence.operators.skew import splittable_join
 
 SCOPE_COLUMNS = [
     "chain_id",
@@ -48,7 +48,8 @@ def entity_calendar(
     start: str | dt.date = SPINE_START,
 ) -> DataFrame:
     """Every entity paired with every month from the later of its creation month and the spine
-    start up to the spine's last month. An entity created after the last month has no rows."""
+    start up to the spine's last month. An entity created after the last month has no rows; one
+    without any creation time has every month of the spine."""
     first = F.greatest(F.col("created_month"), F.lit(start).cast("date"))
     last = F.lit(last_spine_month(as_of)).cast("date")
     months = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
@@ -72,16 +73,14 @@ def _scope(
     key: str,
     as_of: str | dt.date,
     start: str | dt.date,
-    hot: dict | None,
 ) -> DataFrame:
     # The creation-month side is one small row per entity. The planner broadcasts it while its
-    # estimated size is under the broadcast threshold; beyond that the join is a shuffle join,
-    # in which the rows of very busy doctors or patients (``hot``) are salted over several
-    # tasks, so no shuffle partition holds a whole busy account.
+    # size is under the broadcast threshold; beyond that the join is a shuffle join, in which
+    # adaptive execution splits the rows of very busy doctors or patients over several tasks.
     created = creation_months(entities, key)
     day = F.col("created_at").cast("date")
     return (
-        salted_join(latest, created, key, hot or {})
+        splittable_join(latest, created, key)
         .filter(_in_calendar_range(day, as_of, start))
         .withColumn("booking_month", month_start(day))
         .select(*SCOPE_COLUMNS)
@@ -93,12 +92,10 @@ def doctor_booking_scope(
     doctors: DataFrame,
     as_of: str | dt.date,
     start: str | dt.date = SPINE_START,
-    hot: dict | None = None,
 ) -> DataFrame:
     """Active latest events with a known doctor, created inside the doctor's calendar range:
-    on or after the doctor's creation month and inside the date spine. Any role counts.
-    ``hot`` maps doctor ids busy enough to salt to their row counts (see ``skew.hot_keys``)."""
-    return _scope(active, doctors, "doctor_id", as_of, start, hot)
+    on or after the doctor's creation month and inside the date spine. Any role counts."""
+    return _scope(active, doctors, "doctor_id", as_of, start)
 
 
 def patient_booking_scope(
@@ -106,10 +103,8 @@ def patient_booking_scope(
     patients: DataFrame,
     as_of: str | dt.date,
     start: str | dt.date = SPINE_START,
-    hot: dict | None = None,
 ) -> DataFrame:
     """Latest events made by patients (canceled chains included) with a known patient, created
-    inside the patient's calendar range. ``hot`` maps patient ids busy enough to salt to their
-    row counts."""
+    inside the patient's calendar range."""
     patient_made = latest.filter(booked_by_role("patient"))
-    return _scope(patient_made, patients, "patient_id", as_of, start, hot)
+    return _scope(patient_made, patients, "patient_id", as_of, start)

@@ -1,18 +1,11 @@
 """Joins of a large relation with skewed keys to a relation with one row per key.
 
-A booking relation joined to its doctors or patients on the entity id sends every row of an id
-to one shuffle partition, and one account (a central booking desk, a test patient) may hold a
-large share of all bookings. Adaptive execution cannot split that partition when the entity
-side comes out of an aggregation, as it does here, so hot ids are salted explicitly:
-
-* ``hot_keys`` finds the ids holding at least ``max(min_rows, total / cap)`` rows, with their
-  row counts. No more than ``cap`` ids can pass that bar, so the hot set has a proven size
-  bound and may be broadcast.
-* ``salted_join`` gives each hot id ``ceil(rows / rows_per_split)`` salt values. A row of a hot
-  id takes one of them from a hash of its content (the same on every retry); the id's single
-  row on the other side is repeated once per salt value. The join on (id, salt) then spreads a
-  hot id over many tasks, while quiet ids keep salt 0 and join as before. The other side grows
-  by at most ``total / rows_per_split + cap`` rows, and the result is exactly the plain join.
+A booking relation joined to its doctors or patients on the entity id sends every row of an id to
+one shuffle partition, and one account (a central booking desk, a test patient) may hold a large
+share of all bookings. Adaptive execution splits such a partition over several tasks, but only where
+both sides of the join come straight out of a shuffle. The entity side usually is an aggregation by
+the same id, which Spark joins without a further shuffle. ``splittable_join`` therefore joins on the
+id and a hash of it: no aggregation is partitioned by both, so both sides are shuffled for the join.
 """
 
 from __future__ import annotations
@@ -22,92 +15,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this many rows (about one shuffle partition's worth) ...
-HOT_KEY_MIN_ROWS = 1_000_000
-# ... and at least 1/HOT_KEY_CAP of all rows, so at most HOT_KEY_CAP keys are ever hot.
-HOT_KEY_CAP = 10_000
-
-_SALT = "_salt"
-_SPLITS = "_splits"
-
-
-def _columns(key: str | Sequence[str]) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
-
-
-def hot_keys(
-    rows: DataFrame,
-    key: str | Sequence[str],
-    min_rows: int = HOT_KEY_MIN_ROWS,
-    cap: int = HOT_KEY_CAP,
-    total: int | None = None,
-) -> dict:
-    """``{value: row count}`` for the values of ``key`` (a tuple of values for several key
-    columns; NULLs excluded) that hold at least ``max(min_rows, ceil(total / cap))`` rows of
-    ``rows`` (``total`` counts every row). By that bar at most ``cap`` values qualify, so the
-    result is small enough for the driver and for a broadcast. The total comes from file
-    metadata where the source allows; the per-value counts, a map-side-combined aggregation
-    over the key columns alone, are skipped when the total is under ``min_rows`` and no value
-    can qualify. A caller that already knows the row count passes it as ``total``."""
-    columns = _columns(key)
-    if total is None:
-        total = rows.count()
-    if total < min_rows:
-        return {}
-    threshold = max(min_rows, -(-total // cap), 1)
-    not_null = F.lit(True)
-    for c in columns:
-        not_null = not_null & F.col(c).isNotNull()
-    heavy = (
-        rows.select(*columns)
-        .filter(not_null)
-        .groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= threshold)
-    )
-    if isinstance(key, str):
-        return {row[key]: row["_rows"] for row in heavy.collect()}
-    return {tuple(row[c] for c in columns): row["_rows"] for row in heavy.collect()}
+_HASH = "_key_hash"
 
 
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str | Sequence[str],
-    hot: dict,
-    how: str = "inner",
-    rows_per_split: int = HOT_KEY_MIN_ROWS,
+def splittable_join(
+    big: DataFrame, small: DataFrame, key: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """``big.join(small, key, how)`` for ``how`` in inner, left, left_semi and left_anti, where
-    ``small`` has at most one row per key, with the rows of each ``hot`` key (from
-    ``hot_keys``) spread over ``ceil(count / rows_per_split)`` salt values. Rows, and columns
-    in order, are those of the plain join. Without hot keys this is the plain join."""
-    if not hot:
-        return big.join(small, key, how)
-    columns = _columns(key)
-    spark = big.sparkSession
-    types = ", ".join(f"{c} {big.schema[c].dataType.simpleString()}" for c in columns)
-    splits = spark.createDataFrame(
-        [
-            (*(k if isinstance(k, tuple) else (k,)), max(1, -(-n // rows_per_split)))
-            for k, n in hot.items()
-        ],
-        f"{types}, {_SPLITS} int",
-    )
-    # The hot table holds at most ``cap`` rows (see ``hot_keys``), so both lookups broadcast
-    # it. A row's salt hashes its whole content, so a retried task salts it the same way.
-    n_splits = F.coalesce(F.col(_SPLITS), F.lit(1))
-    salted_big = big.join(F.broadcast(splits), columns, "left").withColumn(
-        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), n_splits).cast("int")
-    )
-    salted_small = small.join(F.broadcast(splits), columns, "left").withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), n_splits - 1))
-    )
-    joined = salted_big.drop(_SPLITS).join(salted_small.drop(_SPLITS), [*columns, _SALT], how)
+    """``big.join(small, key, how)`` for ``how`` in inner, left, left_semi and left_anti, planned so
+    that adaptive execution can split the rows of a hot key in ``big``. Rows, and columns in order,
+    are those of the plain join. The key columns must have the same types on both sides."""
+    columns = [key] if isinstance(key, str) else list(key)
+    hashed = F.xxhash64(*columns)
+    joined = big.withColumn(_HASH, hashed).join(small.withColumn(_HASH, hashed), [*columns, _HASH], how)
     if how in ("left_semi", "left_anti"):
         return joined.select(*big.columns)
-    return joined.select(
-        *columns,
-        *[c for c in big.columns if c not in columns],
-        *[c for c in small.columns if c not in columns],
-    )
+    return joined.drop(_HASH)

@@ -380,7 +380,6 @@ def orphan_booking_references(spark: SparkSession, source_dir: str) -> DataFrame
     raw = RawSources(spark, source_dir)
     return quality.orphan_booking_references(
         raw.bookings, raw.external_bookings, raw.doctors, raw.patients, raw.calendars,
-        hot=quality.reference_hot_keys(raw.bookings, raw.external_bookings),
     )
 
 
@@ -395,6 +394,5 @@ def validate_booking_events(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawSources(spark, source_dir)
     return quality.validate_booking_events(
         raw.bookings, raw.external_bookings, raw.doctors, raw.patients, raw.calendars,
-        hot=quality.reference_hot_keys(raw.bookings, raw.external_bookings),
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecadence.operators import bookings
-from carecadence.operators.skew import hot_keys, salted_join
+from carecadence.operators.skew import splittable_join
 from carecadence.sources.store import TableStore
 
 BOOKING_FACT_TABLE = "core/fact_bookings"
@@ -129,12 +129,10 @@ def merge_latest_booking_state(
     )
     # Members of affected chains: logged events whose root is affected, and the affected ids
     # themselves (which form their own chain when unlogged).
-    # A chain with a very large share of the log is salted (see ``skew.salted_join``).
-    member_log = salted_join(
+    member_log = splittable_join(
         log,
         affected.withColumnRenamed("chain_id", "original_booking_id"),
         "original_booking_id",
-        hot_keys(log, "original_booking_id"),
         "left_semi",
     )
     member_ids = (

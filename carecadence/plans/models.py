@@ -11,10 +11,9 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carecadence.functions import dates as dates_fn
-from carecadence.operators import approx, bookings, doctors, marts, patients, scope, skew, staging
+from carecadence.operators import approx, bookings, doctors, marts, patients, scope, staging
 from carecadence.settings import materialize, run_as_of
 from carecadence.sources.raw import RawSources
 
@@ -116,27 +115,10 @@ class BookingModels:
     def active_bookings(self) -> DataFrame:
         return bookings.active_bookings(self.latest_booking_event)
 
-    @cached_property
-    def delivered_events(self) -> int:
-        """Rows of both raw feeds, counted once per graph for hot-id detection."""
-        return self.raw.bookings.count() + self.raw.external_bookings.count()
-
-    def _hot(self, key: str) -> dict:
-        """Ids holding a large share of the delivered booking events of both feeds (see
-        ``skew.hot_keys``); counted on the raw feeds' id column, a cheap pruned scan."""
-        events = self.raw.bookings.select(key).unionByName(self.raw.external_bookings.select(key))
-        return skew.hot_keys(events, key, total=self.delivered_events)
-
     # doctor side -------------------------------------------------------------------------
-    @cached_property
-    def hot_doctors(self) -> dict:
-        return self._hot("doctor_id")
-
     @cached_property
     def doctor_booking_scope(self) -> DataFrame:
-        return scope.doctor_booking_scope(
-            self.active_bookings, self.raw.doctors, self.as_of, hot=self.hot_doctors
-        )
+        return scope.doctor_booking_scope(self.active_bookings, self.raw.doctors, self.as_of)
 
     @cached_property
     def doctor_grid(self) -> DataFrame:
@@ -190,29 +172,13 @@ class BookingModels:
         return approx.approx_doctor_unique_patients(self.doctor_booking_scope)
 
     # patient side ------------------------------------------------------------------------
-    @cached_property
-    def hot_patients(self) -> dict:
-        return self._hot("patient_id")
-
-    @cached_property
-    def hot_patient_days(self) -> dict:
-        """Busy (patient, creation day) pairs of the raw feeds, keyed as ``flag_rebooking``
-        joins its day summaries back."""
-        day = F.col("created_at").cast("date").alias("_day")
-        events = self.raw.bookings.select("patient_id", day).unionByName(
-            self.raw.external_bookings.select("patient_id", day)
-        )
-        return skew.hot_keys(events, ["patient_id", "_day"], total=self.delivered_events)
-
     @cached_property
     def flag_rebooking(self) -> DataFrame:
-        return patients.flag_rebooking(self.patient_booking_scope, hot=self.hot_patient_days)
+        return patients.flag_rebooking(self.patient_booking_scope)
 
     @cached_property
     def patient_booking_scope(self) -> DataFrame:
-        return scope.patient_booking_scope(
-            self.latest_booking_event, self.raw.patients, self.as_of, hot=self.hot_patients
-        )
+        return scope.patient_booking_scope(self.latest_booking_event, self.raw.patients, self.as_of)
 
     @cached_property
     def patient_grid(self) -> DataFrame:

@@ -1,28 +1,33 @@
 """Run settings and the session configuration the jobs are tuned for.
 
-Jobs read their reporting date and check time from the Spark session, so a scheduler pins them
-per run with ``--conf carecadence.as_of=YYYY-MM-DD`` and ``--conf carecadence.now=...``. Without
-them the defaults below apply: the reporting date of the current landed snapshot and the time
-its freshness was last signed off.
+Jobs report on today and judge freshness at the current time. A scheduler that reruns an earlier day
+pins both per run, with ``--conf carecadence.as_of=YYYY-MM-DD`` and ``--conf carecadence.now=...`` or
+the environment variables CARECADENCE_AS_OF and CARECADENCE_NOW.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_AS_OF = "2025-01-15"
-DEFAULT_NOW = "2025-02-08 00:00:00"
 # Freshness limit of every raw source, in hours.
 MAX_SOURCE_AGE_HOURS = 24
 
 
+def _setting(spark: SparkSession, name: str) -> str | None:
+    return spark.conf.get(f"carecadence.{name}", None) or os.environ.get(f"CARECADENCE_{name.upper()}")
+
+
 def run_as_of(spark: SparkSession) -> str:
-    return spark.conf.get("carecadence.as_of", None) or DEFAULT_AS_OF
+    """The reporting date."""
+    return _setting(spark, "as_of") or spark.sql("SELECT string(current_date())").first()[0]
 
 
 def run_now(spark: SparkSession) -> str:
-    return spark.conf.get("carecadence.now", None) or DEFAULT_NOW
+    """The wall time, in the session's zone, at which freshness is judged."""
+    return _setting(spark, "now") or spark.sql("SELECT string(localtimestamp())").first()[0]
 
 
 # Settings the plans assume on a cluster; sessions built elsewhere should carry the same.

@@ -21,6 +21,8 @@ def spark(tmp_path_factory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .appName("carecadence-tests")
+        .config("carecadence.as_of", "2025-01-15")
+        .config("carecadence.now", "2025-02-08 00:00:00")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from carecadence.plans import builds
+from carecadence.settings import run_as_of, run_now
 from carecadence.sources.store import TableStore
 
 
@@ -22,3 +23,24 @@ def test_later_builds_pick_up_new_events_and_a_refresh_applies_cancellations(spa
     canceled = {**first, "status": "canceled"}
     assert build(canceled, second) == {1: "booked", 2: "booked"}
     assert build(canceled, second, full_refresh=True) == {1: "canceled", 2: "booked"}
+
+
+def test_without_pinned_dates_jobs_run_for_today_and_find_old_sources_stale(spark, landing, monkeypatch):
+    pinned = {name: spark.conf.get(name) for name in ("carecadence.as_of", "carecadence.now")}
+    monkeypatch.delenv("CARECADENCE_AS_OF", raising=False)
+    monkeypatch.delenv("CARECADENCE_NOW", raising=False)
+    loaded = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    folder = landing(
+        bookings=[{"id": 1, "loaded_at": loaded - dt.timedelta(hours=1)}],
+        external_bookings=[{"id": 2, "loaded_at": loaded - dt.timedelta(hours=25)}],
+    )
+    try:
+        for name in pinned:
+            spark.conf.unset(name)
+        assert dt.date.fromisoformat(run_as_of(spark)) >= loaded.date()
+        assert dt.datetime.fromisoformat(run_now(spark)) >= loaded
+        fresh = {r["source"]: r["is_fresh"] for r in builds.source_freshness_run(spark, folder).collect()}
+    finally:
+        for name, value in pinned.items():
+            spark.conf.set(name, value)
+    assert fresh["bookings"] and not fresh["external_bookings"]

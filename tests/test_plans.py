@@ -16,12 +16,11 @@ def _models(spark, data_root):
     return BookingModels(spark, str(data_root / "sf0.001"), "2025-01-15")
 
 
-def test_booking_fact_shuffles_each_input_once_after_folding_copies(spark, data_root):
+def test_booking_fact_drops_copies_before_it_shuffles_and_gathers_no_arrays(spark, data_root):
     plan = _plan(_models(spark, data_root).fact_bookings)
-    exchanges = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
-    assert exchanges == ["booking_id", "booking_id"]
-    # Copies are folded map-side: a partial set aggregation sits below each exchange.
-    assert plan.count("partial_collect_set") == 2
+    assert "collect_set" not in plan and "collect_list" not in plan
+    # Parents come first: the rows of both inputs are distinct before they are shuffled.
+    assert len(re.findall(r"Exchange hashpartitioning[^\n]*\n[ :+-]*HashAggregate", plan)) == 2
 
 
 def test_chain_window_keeps_one_row_per_chain_before_its_exchange(spark, data_root):

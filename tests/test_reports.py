@@ -16,7 +16,7 @@ import pytest
 from carecadence.__main__ import run
 from carecadence.plans import jobs
 from carecadence.reference import reference_sql
-from carecadence.settings import DEFAULT_NOW, RECOMMENDED_CONF, configure
+from carecadence.settings import RECOMMENDED_CONF, configure, run_now
 from carecadence.sources.raw import source_path
 from carecadence.sources.schemas import SOURCES
 
@@ -121,7 +121,7 @@ def _file_time(path: str) -> dt.datetime:
 @pytest.mark.parametrize("scale", SCALES)
 def test_source_freshness_run_reads_the_newest_load(spark, data_root, scale):
     folder = str(data_root / scale)
-    now = dt.datetime.fromisoformat(DEFAULT_NOW)
+    now = dt.datetime.fromisoformat(run_now(spark))
     con = _duck(folder)
     stamp_column = {
         "bookings": "loaded_at",
@@ -151,7 +151,7 @@ def test_command_line_fails_the_run_on_a_stale_source(spark, data_root, capsys):
 
 
 def test_command_line_passes_when_every_row_is_ok(spark, tmp_path, capsys):
-    now = dt.datetime.fromisoformat(DEFAULT_NOW)
+    now = dt.datetime.fromisoformat(run_now(spark))
     for name, schema in SOURCES.items():
         row = {f.name: None for f in schema.fields}
         for column in ("loaded_at", "updated_at"):

@@ -1,14 +1,12 @@
-"""The salted join of hot keys: same rows as the plain join, bounded hot sets, spread hot keys."""
+"""Joins whose hot keys are split: same rows as the plain join, and one key in several tasks."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
-from carecadence.operators import quality, scope, skew
-from carecadence.plans.models import BookingModels
-from carecadence.sources.raw import RawSources
+from carecadence.operators import scope, skew
 
 
 def _big(spark):
@@ -24,80 +22,16 @@ def _small(spark):
                                  "doctor_id bigint, label string")
 
 
-def test_salted_join_returns_exactly_the_plain_join(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_splittable_join_returns_exactly_the_plain_join(spark, how):
     big, small = _big(spark), _small(spark)
-    plain = big.join(small, "doctor_id")
-    want = sorted(plain.collect())
-    for hot, per_split in (({}, 1), ({1: 41}, 8), ({1: 41, 9: 1}, 8), ({1: 41, 2: 1, 4: 1}, 1)):
-        got = skew.salted_join(big, small, "doctor_id", hot, rows_per_split=per_split)
-        assert got.columns == plain.columns
-        assert sorted(got.collect()) == want, hot
-
-
-def test_a_hot_key_is_spread_over_its_salt_values(spark):
-    big, small = _big(spark), _small(spark)
-    got = skew.salted_join(big, small, "doctor_id", {1: 41}, rows_per_split=8)
-    plan = got._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in plan
-    # ceil(41 / 8) = 6 salt values; the hash spreads the 40 distinct rows over most of them.
-    salts = (big.join(F.broadcast(spark.createDataFrame([(1, 6)], "doctor_id bigint, n int")),
-                      "doctor_id")
-             .select(F.pmod(F.xxhash64("doctor_id", "booking_id"), F.col("n")).alias("s"))
-             .distinct().count())
-    assert salts >= 4
-
-
-def test_hot_keys_need_both_the_row_floor_and_the_share(spark):
-    big = _big(spark)  # 45 non-NULL ids: 41 of id 1
-    assert skew.hot_keys(big, "doctor_id", min_rows=10, cap=4) == {1: 41}
-    assert skew.hot_keys(big, "doctor_id", min_rows=42, cap=4) == {}
-    even = spark.range(30).select((F.col("id") % 3).alias("doctor_id"))
-    # Three ids with a third of the rows each: none reaches half, so with cap=2 none is hot.
-    assert skew.hot_keys(even, "doctor_id", min_rows=1, cap=2) == {}
-    assert skew.hot_keys(even, "doctor_id", min_rows=1, cap=3) == {0: 10, 1: 10, 2: 10}
-
-
-def test_hot_set_is_bounded_by_the_cap(spark):
-    ids = spark.range(1000).select((F.col("id") % 37).alias("doctor_id"))
-    for cap in (1, 5, 40):
-        assert len(skew.hot_keys(ids, "doctor_id", min_rows=1, cap=cap)) <= cap
-
-
-def test_scopes_do_not_change_when_busy_accounts_are_salted(spark, data_root):
-    folder = str(data_root / "odd")
-    models = BookingModels(spark, folder, dt.date(2025, 1, 15))
-    # Counts scaled so that each busy account gets about one salt value per two of its rows,
-    # far finer than at scale.
-    per_two = skew.HOT_KEY_MIN_ROWS // 2
-    busiest = {
-        key: {r[key]: r["count"] * per_two for r in models.latest_booking_event
-              .filter(F.col(key).isNotNull()).groupBy(key).count()
-              .orderBy(F.desc("count"), key).take(3)}
-        for key in ("doctor_id", "patient_id")
-    }
-    doctor = scope.doctor_booking_scope
-    patient = scope.patient_booking_scope
-    pairs = (
-        (doctor(models.active_bookings, models.raw.doctors, models.as_of, hot=busiest["doctor_id"]),
-         doctor(models.active_bookings, models.raw.doctors, models.as_of)),
-        (patient(models.latest_booking_event, models.raw.patients, models.as_of,
-                 hot=busiest["patient_id"]),
-         patient(models.latest_booking_event, models.raw.patients, models.as_of)),
-    )
-    for salted, base in pairs:
-        assert sorted(salted.collect()) == sorted(base.collect())
-
-
-def test_salting_keeps_semi_anti_and_left_joins_exact(spark):
-    big, small = _big(spark), _small(spark)
-    for how in ("left", "left_semi", "left_anti"):
-        plain = big.join(small, "doctor_id", how)
-        got = skew.salted_join(big, small, "doctor_id", {1: 41, 9: 1}, how, rows_per_split=4)
-        assert got.columns == plain.columns, how
-        assert sorted(got.collect(), key=str) == sorted(plain.collect(), key=str), how
+    plain = big.join(small, "doctor_id", how)
+    got = skew.splittable_join(big, small, "doctor_id", how)
+    assert got.columns == plain.columns
+    assert sorted(got.collect(), key=str) == sorted(plain.collect(), key=str)
 
 
-def test_salting_on_two_key_columns(spark):
+def test_splittable_join_on_two_key_columns(spark):
     # Made-up rows: patient 5 books 30 times on one day, once on another.
     day, other = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
     rows = spark.createDataFrame(
@@ -106,35 +40,44 @@ def test_salting_on_two_key_columns(spark):
     )
     days = spark.createDataFrame([(5, day, "a"), (5, other, "b"), (6, day, "c")],
                                  "patient_id bigint, _day date, summary string")
-    hot = skew.hot_keys(rows, ["patient_id", "_day"], min_rows=10, cap=2)
-    assert hot == {(5, day): 30}
     plain = rows.join(days, ["patient_id", "_day"])
-    got = skew.salted_join(rows, days, ["patient_id", "_day"], hot, rows_per_split=4)
+    got = skew.splittable_join(rows, days, ["patient_id", "_day"])
     assert got.columns == plain.columns
     assert sorted(got.collect()) == sorted(plain.collect())
 
 
-def test_reference_checks_do_not_change_when_busy_ids_are_salted(spark, data_root):
-    raw = RawSources(spark, str(data_root / "odd"))
-    args = (raw.bookings, raw.external_bookings, raw.doctors, raw.patients, raw.calendars)
-    feeds = raw.bookings.unionByName(raw.external_bookings)
-    # The three busiest values of the event id and of every reference column, with counts
-    # scaled to many salt values.
-    hot = {
-        column: {r[column]: r["count"] * (skew.HOT_KEY_MIN_ROWS // 2) for r in
-                 feeds.filter(F.col(column).isNotNull()).groupBy(column).count()
-                 .orderBy(F.desc("count"), column).take(3)}
-        for column in ("id", "doctor_id", "patient_id", "calendar_id")
+@pytest.fixture
+def small_partitions(spark):
+    """Thresholds at which a few thousand rows count as a skewed partition; no broadcast joins."""
+    values = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    for check in (quality.validate_booking_events, quality.orphan_booking_references):
-        salted, plain = check(*args, hot=hot), check(*args)
-        assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
-
-
-def test_a_known_total_replaces_the_count(spark):
-    big = _big(spark)  # 47 rows, 41 of id 1
-    assert skew.hot_keys(big, "doctor_id", min_rows=10, cap=4, total=47) == {1: 41}
-    # A total under the row floor rules every id out without counting per id.
-    assert skew.hot_keys(big, "doctor_id", min_rows=10, cap=4, total=9) == {}
-    # A larger total raises the share bar: 41 < ceil(200 / 4).
-    assert skew.hot_keys(big, "doctor_id", min_rows=10, cap=4, total=200) == {}
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("key", ["doctor_id", "patient_id"])
+def test_the_bookings_of_a_busy_account_are_split_over_tasks(spark, small_partitions, key):
+    # Made-up bookings: account 7 holds nearly all of them.
+    day = "timestamp_ntz'2024-03-01 10:00:00'"
+    latest = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "id AS chain_id", "id AS booking_id", "IF(id % 50 = 0, id, 7) AS doctor_id",
+        "IF(id % 50 = 0, id, 7) AS patient_id", f"{day} AS created_at", "'Mobile App' AS source",
+        "'Patient' AS booked_by", "CAST(NULL AS timestamp_ntz) AS canceled_at",
+    )
+    entities = spark.range(60_000).selectExpr("id", f"{day} AS created_at")
+    build = scope.doctor_booking_scope if key == "doctor_id" else scope.patient_booking_scope
+    rows = build(latest, entities, "2025-01-15")
+    assert len(rows.collect()) == 60_000
+    assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
