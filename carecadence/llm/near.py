@@ -26,8 +26,9 @@ SIMILARITY = 0.8
 # At a similarity of 0.8 a pair shares no band with a probability of 1 in 200,000; at 0.4 it shares one
 # with a probability of 1 in 6.
 BANDS, BAND = 40, 6
-# Further rounds of comparisons end when no more than this share of them finds a link.
-FEW_LINKS = 0.01
+# Crowded buckets are split by each of so many further bands. A pair at a similarity of 0.8 shares 13 of the
+# smaller buckets on average.
+FURTHER = 5
 REGISTERS = BANDS * BAND
 
 
@@ -188,7 +189,8 @@ def _classes(texts: DataFrame, bags: DataFrame) -> DataFrame:
 
     Texts with a band in common are a bucket. In each round every bucket has a centre, with which its
     members of other classes are compared: as many pairs as members, however large a group of copies is.
-    Rounds change the centres and go on until one finds next to no new link.
+    Buckets that hold several classes after the first round are split by further bands, which brings the
+    most similar members together. Rounds change the centres and go on until one finds no new link.
     """
     buckets = staged(texts.select("id", "size", F.explode("bands").alias("band")))
     shared = buckets.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
@@ -197,34 +199,54 @@ def _classes(texts: DataFrame, bags: DataFrame) -> DataFrame:
     links = roots = None
     turn = 0
     while True:
-        now = members.withColumn("root", F.col("id"))
-        if roots:
-            known = roots.select(F.col("node").alias("id"), F.col("root").alias("known"))
-            now = members.join(known, "id", "left").select("id", "size", "band", F.coalesce("known", "id").alias("root"))
-        order = F.xxhash64("root", F.lit(turn)) if turn else F.col("id")
+        now = _with_roots(members, roots)
+        # A random member of a random class; in the first round the smallest id, the same in most buckets.
+        order = F.struct(F.xxhash64("root", F.lit(turn)), F.xxhash64("id", F.lit(turn))) if turn else F.col("id")
         centre = now.groupBy("band").agg(F.min(F.struct(order.alias("order"), "id", "root", "size")).alias("centre"))
         size = F.col("centre.size")
         close = F.least("size", size) >= SIMILARITY * F.greatest("size", size)
         pairs = now.join(centre, "band").filter((F.col("root") != F.col("centre.root")) & close)
         pairs = pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
-        pairs = staged(pairs.distinct())
-        new = staged(_verified(pairs, bags))
-        found, compared = new.count(), pairs.count()
+        new = staged(_verified(pairs.distinct(), bags))
+        found = new.count()
         if found or not roots:
             links = links.unionAll(new) if links else new
             roots = components(links)
-        if turn and found <= FEW_LINKS * compared:
+        if turn and not found:
             return roots
+        if not turn:
+            members = staged(_several_classes(_split(_several_classes(members, roots), texts), roots))
         turn += 1
 
 
+def _with_roots(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``members`` (id, size, band) with the class each belongs to so far."""
+    if roots is None:
+        return members.withColumn("root", F.col("id"))
+    known = roots.select(F.col("node").alias("id"), F.col("root").alias("known"))
+    return members.join(known, "id", "left").select("id", "size", "band", F.coalesce("known", "id").alias("root"))
+
+
+def _several_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``members`` of buckets that hold more than one class."""
+    classes = _with_roots(members, roots).groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    return members.join(classes.filter("low < high").select("band"), "band", "left_semi")
+
+
+def _split(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Members of smaller buckets, whose texts have one of the next bands in common as well."""
+    place = F.array_position("bands", F.col("band"))
+    further = F.array(*(F.xxhash64("band", F.get("bands", (place + i - 1).cast("int") % BANDS)) for i in range(1, FURTHER + 1)))
+    return members.join(texts.select("id", "bands"), "id").select("id", "size", F.explode(further).alias("band"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and class_id, the smallest key of the class, for each row.
 
     Words are parted by white space and count as written. Two texts are linked if the weighted Jaccard
-    similarity of their shingles is 0.8 or more; a class is what links found connect. In crowded buckets a few
-    links close to 0.8 may stay unfound (``FEW_LINKS``). Texts with the same
-    words are always one class; each text that is null or has no words is its own. Rows with one key are
+    similarity of their shingles is 0.8 or more; a class is what links found connect. Among hundreds of texts
+    that are all nearly similar enough, a few links close to 0.8 may stay unfound. Texts with the same words
+    are always one class; each text that is null or has no words is its own. Rows with one key are
     taken as one document; rows without a key are left out. An empty table gives an empty result. Other
     columns are ignored.
     """
