@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from carecadence.functions.predicates import ACCEPTED_BOOKED_BY
-from carecadence.operators import bookings, doctors, marts, patients, quality, staging
+from carecadence.operators import bookings, doctors, marts, patients, quality, reports, staging
 from carecadence.plans import builds, loads
 from carecadence.plans.models import BookingModels
 from carecadence.settings import run_now
@@ -396,3 +396,42 @@ def validate_booking_events(spark: SparkSession, source_dir: str) -> DataFrame:
         raw.bookings, raw.external_bookings, raw.doctors, raw.patients, raw.calendars,
     )
 
+
+# -- reports ---------------------------------------------------------------------------------
+def appointment_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current appointment of every booking chain with its time and service."""
+    return _models(spark, source_dir).appointment_schedule
+
+
+def booking_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days ahead appointments are booked, per month and role."""
+    return reports.booking_lead_time(_models(spark, source_dir).appointment_schedule)
+
+
+def doctor_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of newly engaged doctors who are engaged 1, 3 and 6 months later."""
+    models = _models(spark, source_dir).pin("fact_doctors_engagement")
+    return reports.doctor_retention_cohorts(models.fact_doctors_engagement, models.as_of)
+
+
+def patient_channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly patient bookings per channel, and mobile bookings under a misspelt channel."""
+    return reports.patient_channel_mix(_models(spark, source_dir).patient_booking_scope)
+
+
+def late_delivery_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When a month's booking events are complete enough to publish its figures."""
+    raw = RawSources(spark, source_dir)
+    return reports.late_delivery_completeness(raw.bookings, raw.external_bookings)
+
+
+def specialization_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly bookings, cancellations, patients and doctors per medical specialization."""
+    models = _models(spark, source_dir)
+    return reports.specialization_demand(models.appointment_schedule, models.raw.doctors)
+
+
+def doctor_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of the doctors' records, stored with its descriptions and read back."""
+    history = reports.doctor_history(_models(spark, source_dir).staged_doctors)
+    return _store(spark, source_dir).overwrite(history, "core/doctor_history", *reports.HISTORY_DESCRIPTION)

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from carecadence.functions import dates as dates_fn
-from carecadence.operators import approx, bookings, doctors, marts, patients, scope, staging
+from carecadence.operators import approx, bookings, doctors, marts, patients, reports, scope, staging
 from carecadence.settings import materialize, run_as_of
 from carecadence.sources.raw import RawSources
 
@@ -115,6 +115,12 @@ class BookingModels:
     def active_bookings(self) -> DataFrame:
         return bookings.active_bookings(self.latest_booking_event)
 
+    @cached_property
+    def appointment_schedule(self) -> DataFrame:
+        return reports.appointment_schedule(
+            self.latest_booking_event, self.raw.bookings, self.raw.external_bookings
+        )
+
     # doctor side -------------------------------------------------------------------------
     @cached_property
     def doctor_booking_scope(self) -> DataFrame:
