@@ -26,10 +26,12 @@ SIMILARITY = 0.8
 # At a similarity of 0.8 a pair shares no band with a probability of 1 in 200,000; at 0.4 it shares one
 # with a probability of 1 in 6.
 BANDS, BAND = 40, 6
-# Crowded buckets are split by each of so many further bands. A pair at a similarity of 0.8 shares 13 of the
-# smaller buckets on average.
-FURTHER = 5
 REGISTERS = BANDS * BAND
+# Texts are compared all with all in blocks of so many bytes of shingles. A short text counts as SHORT bytes,
+# which bounds the number of texts in a block.
+BLOCK = 1 << 20
+SHORT = 4 << 10
+COLUMNS = 4096  # shingles looked at together
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -184,68 +186,104 @@ def _verified(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     return compared.filter(F.col("similarity") >= SIMILARITY).select("a", "b")
 
 
+def _shared(bags: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles, counted as often as both hold them, each of the ``left`` bags shares with each of
+    the ``right`` ones."""
+    sizes = np.array([len(bag) for bag in bags])
+    owner = np.repeat(np.arange(len(bags)), sizes)
+    code = np.concatenate(bags).astype(np.uint64)
+    # The second copy of a shingle in a bag is a shingle of its own, and so on.
+    begin = np.flatnonzero(np.r_[True, (code[1:] != code[:-1]) | (owner[1:] != owner[:-1])])
+    copy = np.arange(len(code)) - np.repeat(begin, np.diff(np.append(begin, len(code))))
+    _, column, count = np.unique((code << np.uint64(32)) | copy.astype(np.uint64), return_inverse=True, return_counts=True)
+    several = count > 1
+    kept = several[column]
+    owner, column = owner[kept], (np.cumsum(several) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(left), len(right)))
+    for start in range(0, int(several.sum()), COLUMNS):
+        now = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        held = np.zeros((len(bags), COLUMNS), dtype=np.float32)
+        held[owner[now], column[now] - start] = 1
+        total += held[left] @ held[right].T
+    return total
+
+
+def _block_links(texts: pa.Table) -> pa.Table:
+    """Compare the texts of one block with those of another, or with each other if there is only one. Of the
+    links found, returns those that join classes."""
+    ids, label, block = (texts[name].to_numpy().copy() for name in ("id", "root", "block"))
+    bags = [np.frombuffer(bag.as_buffer(), dtype=np.uint32) for bag in texts["bag"]]
+    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    links = []
+    if label.min() < label.max():
+        size = np.array([len(bag) for bag in bags])
+        shared = _shared(bags, left, right)
+        similar = shared / (size[left][:, None] + size[right] - shared) >= SIMILARITY
+        for one, row in zip(left, similar, strict=True):
+            others = right[row]
+            classes, at = np.unique(label[others], return_index=True)
+            for found, other in zip(classes, others[at], strict=True):
+                if found != label[one]:
+                    links.append((ids[one], ids[other]))
+                    label[label == found] = label[one]
+    a, b = zip(*links, strict=True) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def _classes(texts: DataFrame, bags: DataFrame) -> DataFrame:
     """Classes of distinct texts (id, size, bands): node, root for each text linked to another.
 
-    Texts with a band in common are a bucket. In each round every bucket has a centre, with which its
-    members of other classes are compared: as many pairs as members, however large a group of copies is.
-    Buckets that hold several classes after the first round are split by further bands, which brings the
-    most similar members together. Rounds change the centres and go on until one finds no new link.
+    Texts with a band in common are a bucket; buckets with the same texts are one. First each text is
+    compared with the smallest id of its buckets, which joins most groups of copies at the cost of one
+    comparison per text. Then all texts that share a bucket and are still in different classes are compared.
     """
     buckets = staged(texts.select("id", "size", F.explode("bands").alias("band")))
-    shared = buckets.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    members = staged(buckets.join(shared.select("band"), "band", "left_semi"))
+    content = [F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"x{i}") for i in range(2))]
+    shared = buckets.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), *content).filter("low < high")
+    shared = shared.groupBy("low", "high", "n", "x0", "x1").agg(F.min("band").alias("band"))
+    members = staged(buckets.join(shared.select("band", "low"), "band"))
     discard(buckets)
-    links = roots = None
-    turn = 0
-    while True:
-        now = _with_roots(members, roots)
-        # A random member of a random class; in the first round the smallest id, the same in most buckets.
-        order = F.struct(F.xxhash64("root", F.lit(turn)), F.xxhash64("id", F.lit(turn))) if turn else F.col("id")
-        centre = now.groupBy("band").agg(F.min(F.struct(order.alias("order"), "id", "root", "size")).alias("centre"))
-        size = F.col("centre.size")
-        close = F.least("size", size) >= SIMILARITY * F.greatest("size", size)
-        pairs = now.join(centre, "band").filter((F.col("root") != F.col("centre.root")) & close)
-        pairs = pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
-        new = staged(_verified(pairs.distinct(), bags))
-        found = new.count()
-        if found or not roots:
-            links = links.unionAll(new) if links else new
-            roots = components(links)
-        if turn and not found:
-            return roots
-        if not turn:
-            members = staged(_several_classes(_split(_several_classes(members, roots), texts), roots))
-        turn += 1
-
-
-def _with_roots(members: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """``members`` (id, size, band) with the class each belongs to so far."""
-    if roots is None:
-        return members.withColumn("root", F.col("id"))
-    known = roots.select(F.col("node").alias("id"), F.col("root").alias("known"))
-    return members.join(known, "id", "left").select("id", "size", "band", F.coalesce("known", "id").alias("root"))
 
+    centres = members.filter("id = low").select("band", F.col("size").alias("low_size"))
+    close = F.least("size", "low_size") >= SIMILARITY * F.greatest("size", "low_size")
+    pairs = members.filter("id > low").join(centres, "band").filter(close)
+    links = staged(_verified(pairs.select(F.col("low").alias("a"), F.col("id").alias("b")).distinct(), bags))
+    further = staged(_compared(members.filter("id > low").drop("low"), components(links), bags))
+    return components(links.unionAll(further))
 
-def _several_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The ``members`` of buckets that hold more than one class."""
-    classes = _with_roots(members, roots).groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    return members.join(classes.filter("low < high").select("band"), "band", "left_semi")
 
+def _compared(members: DataFrame, roots: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links (a, b) between ``members`` (id, size, band) of a bucket that are in different classes so far.
 
-def _split(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Members of smaller buckets, whose texts have one of the next bands in common as well."""
-    place = F.array_position("bands", F.col("band"))
-    further = F.array(*(F.xxhash64("band", F.get("bands", (place + i - 1).cast("int") % BANDS)) for i in range(1, FURTHER + 1)))
-    return members.join(texts.select("id", "bands"), "id").select("id", "size", F.explode(further).alias("band"))
+    The class with the smallest id, mostly the largest, is not compared with itself. The others are cut into
+    blocks, and so is that class; each block of the others meets every block.
+    """
+    known = roots.select(F.col("node").alias("id"), F.col("root").alias("known"))
+    now = members.join(known, "id", "left").select("id", "size", "band", F.coalesce("known", "id").alias("root"))
+    now = staged(now)
+    several = now.groupBy("band").agg(F.min("root").alias("first"), F.max("root").alias("last")).filter("first < last")
+    now = now.join(several.select("band", "first"), "band").withColumn("other", F.col("root") != F.col("first")).drop("first")
+    weight = F.greatest("size", F.lit(SHORT))
+    cut = [F.ceil(F.sum(F.when(F.col("other") == which, weight)) / BLOCK).alias(name) for which, name in ((True, "n"), (False, "m"))]
+    now = now.join(now.groupBy("band").agg(*cut), "band")
+    # Blocks of the others are numbered from 0 to n - 1, those of the first class from n on.
+    drawn = F.xxhash64("id")
+    block = F.when(F.col("other"), F.pmod(drawn, "n")).otherwise(F.col("n") + F.pmod(drawn, "m"))
+    meets = F.sequence(F.lit(0).cast("long"), F.col("n") - 1 + F.when(F.col("other"), F.col("m")).otherwise(0))
+    placed = now.select("id", "root", "band", block.alias("block"), meets.alias("meets")).join(bags, "id")
+    met = placed.withColumn("met", F.explode("meets")).select(
+        "id", "root", "block", "bag", "band", F.least("block", "met").alias("one"), F.greatest("block", "met").alias("two")
+    )
+    return met.groupBy("band", "one", "two").applyInArrow(_block_links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and class_id, the smallest key of the class, for each row.
 
     Words are parted by white space and count as written. Two texts are linked if the weighted Jaccard
-    similarity of their shingles is 0.8 or more; a class is what links found connect. Among hundreds of texts
-    that are all nearly similar enough, a few links close to 0.8 may stay unfound. Texts with the same words
+    similarity of their shingles is 0.8 or more; a class is what links connect. Texts with the same words
     are always one class; each text that is null or has no words is its own. Rows with one key are
     taken as one document; rows without a key are left out. An empty table gives an empty result. Other
     columns are ignored.

@@ -1,6 +1,7 @@
 """Operators that compare rows with each other. Rows are made up."""
 
 import hashlib
+import itertools
 import random
 from collections import Counter
 
@@ -97,3 +98,25 @@ def test_near_duplicates(spark):
     assert {got[i] for i, _ in rows[:10]} == {5}
     assert {i: got[i] for i in range(30, 36)} == {30: 30, 31: 30, 32: 32, 33: 33, 34: 34, 35: 35}
     assert near_duplicates(docs.filter("false")).count() == 0
+
+
+def test_near_duplicates_in_a_family_close_to_the_limit(spark):
+    """Texts that are all nearly similar enough hide the few pairs that are."""
+    draw = random.Random(4)
+    texts = []
+    for pair in range(150):
+        places = draw.sample(range(0, 400, 5), 10)
+        for half in (places[2:6], places[6:]):
+            text = [f"w{i}" for i in range(400)]
+            for place in (*places[:2], *half):
+                text[place] = f"new{pair}-{place}"
+            texts.append(text)
+    shingles = [{tuple(t[i : i + 5]) for i in range(396)} for t in texts]
+    classes = list(range(len(texts)))
+    for a, b in itertools.combinations(classes[:], 2):
+        if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
+            low, high = sorted((classes[a], classes[b]))
+            classes = [low if c == high else c for c in classes]
+    assert 100 < len(set(classes)) <= 150
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert dict(near_duplicates(docs).collect()) == dict(enumerate(classes))
