@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents its predecessor kept and returns those it keeps, with the same columns;
-the last returns the sequences. ``doc_id`` identifies a document.
+the last returns the sequences. Each row is a document; several may have one ``doc_id`` or none.
 """
 
 from __future__ import annotations
@@ -33,18 +33,29 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) ->
     return found.filter(F.col("_language.lang_pred") != language.UNKNOWN).drop("_language")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Stored rows with a number each, _row, in the order of doc_id; those without one come last."""
+    order = [F.col("doc_id").asc_nulls_last(), F.col("_row")]
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return staged(rows.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest id, of each class of near-duplicates."""
-    return docs.join(near_duplicates(docs).filter("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti")
+    rows = _numbered(docs)
+    repeated = near_duplicates(rows, "_row").filter("_row <> class_id").select("_row")
+    return rows.join(repeated, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without passages that an earlier one holds. A character cut in half goes too."""
-    kept = without_repeats(docs).select(
-        F.col("doc_id").alias("_id"), F.try_validate_utf8(F.col("kept").cast("string")).alias("_whole"), "kept"
+    rows = _numbered(docs)
+    kept = without_repeats(rows, "_row").select(
+        "_row", F.try_validate_utf8(F.col("kept").cast("string")).alias("_whole"), "kept"
     )
     text = F.coalesce("_whole", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    joined = docs.drop("text").join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("text", text)
+    joined = rows.drop("text").join(kept, "_row").withColumn("text", text)
     return joined.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -13,6 +13,7 @@ from carecadence.llm.archive import read_archive, write_archive
 from carecadence.llm.near import near_duplicates
 from carecadence.llm.repeats import COVER, PERIOD, without_repeats
 from carecadence.llm.topk import top_k
+from corpus_pipeline import drop_near_duplicates, drop_repeated_passages
 
 
 def test_top_k_equals_brute_force(spark):
@@ -120,3 +121,15 @@ def test_near_duplicates_in_a_family_close_to_the_limit(spark):
     assert 100 < len(set(classes)) <= 150
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert dict(near_duplicates(docs).collect()) == dict(enumerate(classes))
+
+
+def test_pipeline_stages_with_repeated_and_missing_ids(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in ("a", "b", "c"))
+    rows = [(1, one, "x"), (1, one, "x"), (None, two, "y"), (None, two, "z"), (None, three, "v"), (1, three, "w")]
+    docs = spark.createDataFrame([(*r, len(r[1])) for r in rows], "doc_id long, text string, source string, n_chars long")
+    kept = drop_near_duplicates(spark, docs, "")
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(one, 1), (two, None), (three, 1)]
+    cut = drop_repeated_passages(spark, docs, "").collect()
+    assert sorted(r.source for r in cut) == ["v", "w", "x", "x", "y", "z"]
+    assert sorted(r.text for r in cut) == ["", "", "", one, two, three]
+    assert {r.source: r.text for r in cut}["w"] == three
