@@ -20,12 +20,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Comments and elements whose content is never text; then any tag, with quoted values kept whole.
+# Comments and elements whose content is never text; then any tag, with quoted values kept whole. Scripts and
+# the like run to the page's end if nothing closes them; of other unclosed elements only the tag goes. An element
+# closed in its own tag is empty; a slash that ends an unquoted value doesn't close it.
+_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^>"'])*+"""
+_OPEN = rf"""(?=[\s/>])(?!/>|{_ATTRIBUTES}>(?<=[\s"']/>))"""
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|button|title|math|object)\b.*?(?:</\1\s*>|\Z)"
+    rf"|<(script|style|textarea|title){_OPEN}.*?(?:</\1\s*>|\Z)"
+    rf"|<(noscript|template|svg|iframe|select|button|object|annotation(?:-xml)?){_OPEN}"
+    r"[^<]*+(?:<(?!/?\2[\s/>])[^<]*+)*+</\2\s*>"
     r"|<[!?][^>]*>"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""",
+    rf"|<(/?)([a-z][a-z0-9:-]*)({_ATTRIBUTES})>",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -34,7 +40,13 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Tags that stand inside a line of text; all others part blocks.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "small span strike strong sub sup time tt u var wbr "
+    "math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub "
+    "msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
+# Left over where they are empty or unclosed.
+NO_TEXT = frozenset(
+    "script style textarea title noscript template svg iframe select button object annotation annotation-xml".split()
 )
 NEVER_CLOSED = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 OPTIONAL_END = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
@@ -91,15 +103,15 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
     for found in MARKUP.finditer(page):
         add(page[at : found.start()])
         at = found.end()
-        tag = (found[3] or "").lower()
-        if not tag:
+        tag = (found[4] or "").lower()
+        if not tag or tag in NO_TEXT:
             continue
-        closing = bool(found[2])
+        closing = bool(found[3])
         if tag == "a":
             links = 0 if closing else 1
         if tag == "br":
             parts.append(" ")
-        if tag in INLINE and not (tag == "span" and _is_surrounding(tag, found[4], False)):
+        if tag in INLINE and not (tag == "span" and _is_surrounding(tag, found[5], False)):
             continue
         if tag in INLINE:
             parts.append(" ")
@@ -116,7 +128,7 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
         if tag in OPTIONAL_END and open_tags and open_tags[-1][0] == tag:
             open_tags.pop()
         place = open_tags[-1][1] if open_tags else 0
-        if place >= 0 and _is_surrounding(tag, found[4], place > 0):
+        if place >= 0 and _is_surrounding(tag, found[5], place > 0):
             place = -1
         elif place == 0 and tag in ARTICLE:
             place = 1

@@ -83,6 +83,18 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_after_empty_and_unclosed_elements():
+    long = "The harbour was quiet all morning and the boats stayed where they were until the rain had passed."
+    for tag in ('<svg class="nav icon"/>', "<svg/>", "<button class='share'>", "<title-bar></title-bar>", "<select>", "<iframe src=a />"):
+        page = f"<article><p>{long}</p>{tag}<p>{long} End.</p></article>"
+        assert main_text(page) == f"{long}\n\n{long} End.", tag
+    buttons = f"<article><button><p>{long}</p><button>Share</button><script src=/a/>no()</script><p>{long}</p></article>"
+    assert main_text(buttons) == f"{long}\n\n{long}"
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>"
+    assert main_text(f"<article><p>{long} So {formula} holds.</p></article>") == f"{long} So x=2 holds."
+
+
+
 def test_licenses(spark):
     rows = [
         (1, "Licensed under CC BY-NC 4.0. ALL RIGHTS  reserved; cc,by", None, None),
