@@ -52,6 +52,9 @@ NEVER_CLOSED = frozenset("area base br col embed hr img input link meta param so
 OPTIONAL_END = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
 ARTICLE = frozenset("article main".split())
 SURROUNDINGS = frozenset("nav footer aside form dialog menu".split())
+# The place of what surrounds an article, and of surroundings that may be wrapped around one, such as
+# <div class="has-sidebar"> or a form around the whole page.
+OUTSIDE, WRAPPER = -2, -1
 # Parts of class, id and role names that mark what is not the article.
 SURROUNDING_NAMES = frozenset(
     "ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -85,7 +88,7 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            place = open_tags[-1][1] if open_tags else 0
+            place = max(-1, open_tags[-1][1]) if open_tags else 0
             texts.append(text)
             rows.append((text.count(" ") + 1, min(1.0, linked / len(text)), place, heading))
         parts.clear()
@@ -128,10 +131,11 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
         if tag in OPTIONAL_END and open_tags and open_tags[-1][0] == tag:
             open_tags.pop()
         place = open_tags[-1][1] if open_tags else 0
-        if place >= 0 and _is_surrounding(tag, found[5], place > 0):
-            place = -1
-        elif place == 0 and tag in ARTICLE:
-            place = 1
+        if tag in ARTICLE:
+            place = 1 if place > OUTSIDE else OUTSIDE
+        elif place > OUTSIDE and _is_surrounding(tag, found[5], place > 0):
+            certain = place > 0 or (tag in SURROUNDINGS and tag != "form") or tag == "header"
+            place = OUTSIDE if certain else WRAPPER
         open_tags.append((tag, place))
     add(page[at:])
     end_block()

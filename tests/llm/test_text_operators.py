@@ -95,6 +95,18 @@ def test_main_text_after_empty_and_unclosed_elements():
 
 
 
+def test_main_text_in_a_wrapper_named_after_its_surroundings():
+    side = "<div class='sidebar'><p>Other stories of the week that were read by many.</p></div>"
+    for before, after in (
+        ("<div class='content has-sidebar'><article>", "</article>"),
+        ("<form><main class='no-comments'>", "</main>"),
+        ("<article class='post share-enabled'>", "</article>"),
+    ):
+        assert main_text(f"{before}<p>One two three.</p><p>Four.</p><div class='share'>Send</div>{after}{side}") == "One two three.\n\nFour."
+    assert main_text("<aside><article><p>One two three.</p></article></aside>") == ""
+
+
+
 def test_licenses(spark):
     rows = [
         (1, "Licensed under CC BY-NC 4.0. ALL RIGHTS  reserved; cc,by", None, None),
