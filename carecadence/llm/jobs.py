@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of Parquet tables: ``documents``, ``pages`` and ``embeddings``.
+"""Corpus jobs over a folder of Parquet tables: ``documents``, ``labels``, ``pages`` and ``embeddings``.
 
 Tokenizer files are looked for in the folder that the environment variable TOKENIZER_DIR names.
 """
@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecadence.llm import archive, bpe, language, licenses, near, packing, quality, repeats, topk
+from carecadence.llm import archive, bpe, language, licenses, near, packing, quality, repeats, topk, toxicity, whitening
 from carecadence.llm.extract import extracted
 from carecadence.llm.tables import shared_folder
 
@@ -87,3 +87,16 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every part of every document lies in the training sequences."""
     return packing.packed(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), with_ids=False)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every vector."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic; the labels of a fifth of them are held out from learning."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.train(docs, _table(spark, folder, "labels").filter(~language.held_out("doc_id")))
+    scores = docs.select("doc_id", language.held_out("doc_id").alias("held_out"), toxicity.probability(model).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
