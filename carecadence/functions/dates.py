@@ -56,10 +56,16 @@ def iso_week_monday(day: Column) -> Column:
     return F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
 
 
-def week_fully_in_month(day: Column, month: Column) -> Column:
-    """True when all seven days of ``day``'s ISO week fall in ``month`` (a first-of-month)."""
+def week_status(
+    day: Column, month: Column, as_of: str | dt.date, start: str | dt.date = SPINE_START
+) -> Column:
+    """``full_week`` when all seven days of ``day``'s ISO week fall in ``month`` (a first-of-month)
+    and inside the date spine, else ``partial_week``."""
     monday = iso_week_monday(day)
-    return (F.trunc(monday, "month") == month) & (F.trunc(F.date_add(monday, 6), "month") == month)
+    sunday = F.date_add(monday, 6)
+    in_month = (F.trunc(monday, "month") == month) & (F.trunc(sunday, "month") == month)
+    in_spine = (monday >= F.lit(as_date(start))) & (sunday < F.lit(spine_end(as_of)))
+    return F.when(in_month & in_spine, F.lit("full_week")).otherwise(F.lit("partial_week"))
 
 
 def date_spine(spark: SparkSession, start: str | dt.date, end: str | dt.date) -> DataFrame:

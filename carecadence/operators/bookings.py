@@ -37,7 +37,12 @@ FACT_DESCRIPTION = (
     {
         "original_booking_id": "Root event of the booking chain; NULL when the event is not logged.",
         "booking_id": "Booking event identifier.",
+        "calendar_id": "Calendar that was booked.",
+        "doctor_id": "Doctor who was booked.",
+        "patient_id": "Patient the appointment is for; NULL for blocked slots.",
         "created_at": "When the event was made.",
+        "status": "State of the booking as delivered: booked, moved, canceled and other spellings.",
+        "source": "Channel the booking was made through, as delivered.",
         "booked_by": "Who made the booking, as delivered.",
         "canceled_at": "Set on a canceled chain's last event.",
     },

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carecadence.functions.dates import SPINE_START, full_weeks, week_fully_in_month
+from carecadence.functions.dates import SPINE_START, full_weeks, week_status
 from carecadence.functions.predicates import booked_by_role, is_mobile
 from carecadence.settings import materialize
 
@@ -76,9 +76,9 @@ def flag_first_visit(scope: DataFrame) -> DataFrame:
     )
 
 
-def weekly_doctor_bookings(scope: DataFrame) -> DataFrame:
+def weekly_doctor_bookings(scope: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Doctor-made bookings per doctor, month and ISO week: total and Mobile App counts, and
-    ``week_status`` (``full_week`` when all seven days of the week fall in the month)."""
+    ``week_status`` (``full_week`` when all seven days of the week fall in the month and the date spine)."""
     day = F.col("created_at").cast("date")
     weekly = (
         scope.filter(booked_by_role("doctor"))
@@ -93,9 +93,7 @@ def weekly_doctor_bookings(scope: DataFrame) -> DataFrame:
         "doctor_id",
         "booking_month",
         "week_of_year",
-        F.when(week_fully_in_month(F.col("_a_day"), F.col("booking_month")), F.lit("full_week"))
-        .otherwise(F.lit("partial_week"))
-        .alias("week_status"),
+        week_status(F.col("_a_day"), F.col("booking_month"), as_of).alias("week_status"),
         "total_doctor_bookings",
         "mobile_doctor_bookings",
     )
@@ -233,7 +231,7 @@ def doctor_patient_weeks(scope: DataFrame) -> DataFrame:
     )
 
 
-def weekly_from_fold(fold: DataFrame) -> DataFrame:
+def weekly_from_fold(fold: DataFrame, as_of: str | dt.date) -> DataFrame:
     """``weekly_doctor_bookings`` computed from the doctor-patient-week fold."""
     weekly = (
         fold.filter(F.col("n_doctor_made") > 0)
@@ -248,9 +246,7 @@ def weekly_from_fold(fold: DataFrame) -> DataFrame:
         "doctor_id",
         "booking_month",
         "week_of_year",
-        F.when(week_fully_in_month(F.col("_a_day"), F.col("booking_month")), F.lit("full_week"))
-        .otherwise(F.lit("partial_week"))
-        .alias("week_status"),
+        week_status(F.col("_a_day"), F.col("booking_month"), as_of).alias("week_status"),
         "total_doctor_bookings",
         "mobile_doctor_bookings",
     )
@@ -307,7 +303,7 @@ def fact_doctors_engagement(
     fold = materialize(doctor_patient_weeks(scope))
     engaged = doctor_month_engaged(
         spark,
-        weekly_from_fold(fold),
+        weekly_from_fold(fold, as_of),
         grid,
         as_of,
         min_weekly=min_weekly,

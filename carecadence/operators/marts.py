@@ -39,7 +39,14 @@ DOCTOR_MART_DESCRIPTION = (
     {
         "booking_month": "First day of the month.",
         "nb_of_engaged_doctors": "Engaged doctors.",
+        "nb_of_engaged_doctors_with_at_least_3_patients": "Engaged doctors with three or more patients that month.",
         "nb_of_new_engaged_doctors": "Doctors engaged for the first time.",
+        "nb_of_new_engaged_doctors_with_1_new_patient": "Newly engaged doctors with exactly one new "
+        "marketplace patient the next month.",
+        "nb_of_new_engaged_doctors_with_2_new_patients": "Newly engaged doctors with exactly two new "
+        "patients the next month.",
+        "percent_of_engaged_doctors_with_at_least_3_patients": "Share of engaged doctors with three or "
+        "more patients, in percent; NULL without engaged doctors.",
         "percent_of_new_engaged_doctors_with_1_new_patient": "Share of newly engaged doctors "
         "with exactly one new marketplace patient the next month; NULL without newly engaged "
         "doctors.",
@@ -52,6 +59,9 @@ PATIENT_MART_DESCRIPTION = (
     {
         "booking_month": "First day of the month.",
         "total_patients": "Patients registered by the month, active or not.",
+        "mobile_bookings": "Bookings that patients made in the Mobile App.",
+        "rebooking_patients": "Patients who booked again within 30 days.",
+        "other_bookings": "Patient bookings through all other channels.",
         "rebooking_rate": "Rebooking patients per registered patient, in percent.",
         "percent_mobile_to_others": "Mobile App bookings per other booking, in percent; NULL "
         "when there are no other bookings.",

@@ -96,6 +96,9 @@ def booking_id_collisions(marketplace_raw: DataFrame, external_raw: DataFrame) -
     return per_id.filter(F.col("in_both_feeds") | (F.col("variants") > 1))
 
 
+# Every field and all six digits of a second, so that rows with one text are equal.
+_EXACT_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 REFERENCES = (
     ("doctor_id", "doctors"),
     ("patient_id", "patients"),
@@ -176,7 +179,7 @@ def validate_booking_events(
     out_columns = ["feed", "id", "loaded_at", "rule"]
 
     # An id is repeated when its rows differ; comparing a digest's extremes keeps two numbers per id.
-    digest = F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256)
+    digest = F.sha2(F.to_json(F.struct(*content), _EXACT_JSON), 256)
     repeated = (
         feeds.groupBy("id")
         .agg(F.min(digest).alias("_low"), F.max(digest).alias("_high"))

@@ -136,22 +136,41 @@ DIMENSION_DESCRIPTIONS: dict[str, tuple[str, dict[str, str]]] = {
         "Doctors registered on the marketplace, current state.",
         {
             "doctor_id": "Doctor identifier.",
+            "first_name": "First name.",
+            "last_name": "Last name.",
+            "phone_number": "Phone number as entered.",
+            "profile_url": "Address of the public profile.",
+            "email": "E-mail address.",
+            "city": "City of the practice.",
             "specializations": "Specializations as delivered, order kept.",
             "created_at": "When the doctor account was created.",
+            "updated_at": "When the doctor's record last changed.",
         },
     ),
     "dim_patients": (
         "Patients registered on the marketplace, current state.",
         {
             "patient_id": "Patient identifier.",
+            "first_name": "First name.",
+            "last_name": "Last name.",
             "date_of_birth": "Birth date as delivered.",
+            "country_code": "Country of residence as entered, mostly an ISO code.",
+            "address": "Postal address as entered.",
+            "phone_number": "Phone number as entered.",
+            "email": "E-mail address as entered.",
             "created_at": "When the patient account was created.",
+            "updated_at": "When the patient's record last changed.",
         },
     ),
     "dim_addresses": (
         "Addresses where doctors practise.",
         {
             "address_id": "Address identifier.",
+            "facility_id": "Facility at the address; NULL for private practices.",
+            "doctor_id": "Doctor who practises there.",
+            "name": "Name of the practice or facility.",
+            "post_code": "Postal code as entered; NULL when online.",
+            "street": "Street and number; NULL when online.",
             "only_online": "True when the address only offers online visits.",
         },
     ),
@@ -159,8 +178,12 @@ DIMENSION_DESCRIPTIONS: dict[str, tuple[str, dict[str, str]]] = {
         "Doctor and service calendars.",
         {
             "calendar_id": "Calendar identifier.",
+            "address_id": "Address where the appointments take place.",
             "doctor_id": "Owning doctor; NULL for service calendars.",
+            "status": "Whether the calendar takes bookings (enable) or not (disable), as delivered.",
             "slots": "Weekly slot templates as stored JSON text.",
+            "created_at": "When the calendar was created.",
+            "updated_at": "When the calendar last changed.",
         },
     ),
 }

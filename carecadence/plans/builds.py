@@ -38,7 +38,12 @@ TABLES = {
 
 DATES_DESCRIPTION = (
     "One row per day from 2015-01-01 to six months after the run date.",
-    {"week_status": "full_week when all seven days of the ISO week fall in the month."},
+    {
+        "date_day": "The day.",
+        "year_month": "First day of its month.",
+        "week_of_year": "Number of its ISO week.",
+        "week_status": "full_week when all seven days of the ISO week fall in the month and the table.",
+    },
 )
 
 
@@ -153,6 +158,42 @@ def run_failed(report: DataFrame, ok_column: str) -> bool:
     return bool(report.agg(F.bool_or(~F.col(ok_column))).first()[0])
 
 
+def stored_models(store: TableStore, models: BookingModels) -> BookingModels:
+    """``models`` with every relation of a build read back from its stored table, by name. What is not
+    stored yet is built first."""
+    if not all(store.exists(table) for table in TABLES.values()):
+        full_build(models.spark, models.raw.source_dir, store, models.as_of)
+    stored = BookingModels(models.spark, models.raw.source_dir, models.as_of)
+    for relation, table in TABLES.items():
+        store.publish(table)
+        setattr(stored, relation, models.spark.table(store.catalog_name(table)))
+    return stored
+
+
+def data_dictionary(store: TableStore, models: BookingModels) -> DataFrame:
+    """One row per column of the stored tables: where it stands, its type and description, and how many of
+    the table's rows lack it. Each table is read once, whatever the number of its columns."""
+    stored = stored_models(store, models)
+    rows = None
+    for relation, table in TABLES.items():
+        df = getattr(stored, relation)
+        counts = df.agg(F.count(F.lit(1)).alias("rows"), F.array(*(F.count(F.col(c)) for c in df.columns)).alias("filled"))
+        columns = [(f.name, i, f.dataType.simpleString(), f.metadata.get("comment")) for i, f in enumerate(df.schema, 1)]
+        described = F.array(*(F.struct(*map(F.lit, column)) for column in columns))
+        row = counts.select("rows", "filled", F.explode(described).alias("c")).select(
+            F.lit(relation).alias("relation"),
+            F.col("c.col1").alias("column_name"),
+            F.lit(table.split("/")[0]).alias("layer"),
+            F.col("c.col2").alias("position"),
+            F.col("c.col3").alias("data_type"),
+            F.col("c.col4").alias("description"),
+            F.col("rows").alias("row_count"),
+            (F.col("rows") - F.get("filled", F.col("c.col2") - 1)).alias("null_count"),
+        )
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
+
+
 def data_tests(models: BookingModels) -> list[tuple[str, DataFrame]]:
     """Every declared data test as (name, violations). Names are relation.column(s).kind."""
     key = quality.check_primary_key
@@ -218,15 +259,13 @@ def data_tests(models: BookingModels) -> list[tuple[str, DataFrame]]:
     return pairs
 
 
-def data_test_run(models: BookingModels) -> DataFrame:
+def data_test_run(store: TableStore, models: BookingModels) -> DataFrame:
     """One row per data test: the number of violating rows the check returns and whether it
-    passed. All checks run as branches of one Spark job; the relations several checks read
-    (the booking fact, its latest events and the monthly facts) are pinned first, so each is
-    computed once."""
-    models.pin("fact_bookings", "latest_booking_event", "fact_doctors_engagement",
-               "fact_patients_engagement")
+    passed. The tests read the tables as they are stored, so damage to a table shows; only the staged
+    relations, which are not stored, come from the landings. All checks are branches of one Spark job."""
+    stored = stored_models(store, models)
     report = None
-    for name, violations in data_tests(models):
+    for name, violations in data_tests(stored):
         row = violations.agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(name).alias("test"), "failures", (F.col("failures") == 0).alias("passed")
         )

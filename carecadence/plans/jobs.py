@@ -335,8 +335,13 @@ def source_freshness_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def data_test_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every declared data test with its number of violations and whether it passed."""
-    return builds.data_test_run(_models(spark, source_dir))
+    """Every declared data test on the stored tables, with its number of violations and whether it passed."""
+    return builds.data_test_run(_store(spark, source_dir), _models(spark, source_dir))
+
+
+def warehouse_data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of the stored tables with its type, description and number of NULLs."""
+    return builds.data_dictionary(_store(spark, source_dir), _models(spark, source_dir))
 
 
 def doctor_key_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -136,7 +136,7 @@ class BookingModels:
 
     @cached_property
     def weekly_doctor_bookings(self) -> DataFrame:
-        return doctors.weekly_doctor_bookings(self.doctor_booking_scope)
+        return doctors.weekly_doctor_bookings(self.doctor_booking_scope, self.as_of)
 
     def doctor_month_engaged(self, empty_weeks_fail: bool = True) -> DataFrame:
         return doctors.doctor_month_engaged(

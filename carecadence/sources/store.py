@@ -17,20 +17,36 @@ committer marks the folder with ``_SUCCESS`` only when every task has committed.
 Column descriptions travel in the Parquet schema metadata (``comment``); the table description
 is a small text file beside the generations, replaced with the table. No data file is ever
 deleted: the store only creates folders, so it cannot remove data it did not write.
+
+Every write also publishes the table under its name in the session's catalog, in a schema named after its
+layer: ``core/fact_bookings`` reads as ``core.fact_bookings``, descriptions included. A name leads to the
+committed batches as of the last write, so one catalog should hold the tables of one store; the setting
+``carecadence.store.schema_prefix`` keeps several apart.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS = "_SUCCESS"
+_GLOB_CHARACTERS = re.compile(r"([\\{}\[\],*?])")
 _DESCRIPTION = "_DESCRIPTION.txt"
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def _literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -122,10 +138,32 @@ class TableStore:
         finally:
             stream.close()
 
+    # -- names ------------------------------------------------------------------------------
+    def catalog_name(self, name: str) -> str:
+        """The name that ``name`` is published under: its layer's schema and the table."""
+        layer, _, table = name.rpartition("/")
+        prefix = self.spark.conf.get("carecadence.store.schema_prefix", "")
+        return f"{_quoted(prefix + (layer or 'default').replace('/', '_'))}.{_quoted(table)}"
+
+    def publish(self, name: str) -> None:
+        """Make the table's committed rows readable by name, with its descriptions."""
+        generation, batches = self._current(name)
+        folders = [_GLOB_CHARACTERS.sub(r"\\\1", path.rsplit("/", 1)[1]) for path in batches.values()]
+        path = f"{_GLOB_CHARACTERS.sub(r'\\\1', self.table_path(name))}/{generation}/{{{','.join(folders)}}}"
+        fields = self.read(name).schema.fields
+        columns = ", ".join(f"{_quoted(f.name)} COMMENT {_literal(f.metadata.get('comment', ''))}" for f in fields)
+        view = self.catalog_name(name)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {view.split('.')[0]}")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} ({columns}) COMMENT {_literal(self.description(name) or '')} "
+            f"AS SELECT {', '.join(_quoted(f.name) for f in fields)} FROM parquet.{_quoted(path)}"
+        )
+
     # -- writes -----------------------------------------------------------------------------
     def _write_batch(self, df: DataFrame, name: str, generation: str, batch_id: str) -> None:
         folder = f"{self.table_path(name)}/{generation}/batch={batch_id}.{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(folder)
+        self.publish(name)
 
     def _describe(self, df: DataFrame, name: str, description: str | None,
                   column_comments: Mapping[str, str] | None) -> DataFrame:
