@@ -153,3 +153,56 @@ def doctor_history(staged_doctors: DataFrame) -> DataFrame:
         F.lead("updated_at").over(order).alias("valid_to"),
         F.lead(F.lit(1)).over(order).isNull().alias("is_current"),
     )
+
+
+def bookings_with_doctor_record(latest: DataFrame, history: DataFrame) -> DataFrame:
+    """The latest event of each booking chain with the doctor's city and specializations as recorded when it was
+    made. A booking older than its doctor's first version gets that one, marked as not of its time.
+
+    The versions of a doctor follow each other without gaps, so each booking meets exactly one. A busy
+    doctor's bookings can be split over several tasks (see ``splittable_join``).
+    """
+    oldest = F.lag(F.lit(1)).over(Window.partitionBy("doctor_id").orderBy(F.col("valid_from").asc_nulls_first())).isNull()
+    versions = history.select("doctor_id", "valid_from", "valid_to", "city", "specializations", oldest.alias("_oldest"))
+    made = F.col("created_at")
+    holds = (F.col("_oldest") | (F.col("valid_from") <= made)) & (F.col("valid_to").isNull() | (made < F.col("valid_to")))
+    rows = latest.select("chain_id", "booking_id", "doctor_id", "created_at")
+    met = splittable_join(rows, versions, "doctor_id", "left", holds & made.isNotNull())
+    of_time = F.when(F.col("_oldest").isNotNull(), F.col("valid_from").isNull() | (F.col("valid_from") <= made))
+    return met.select(*rows.columns, "valid_from", "city", "specializations", of_time.alias("is_record_of_time"))
+
+
+def patient_booking_sessions(flagged: DataFrame, minutes: int = 30) -> DataFrame:
+    """Patient bookings (see ``flag_rebooking``) grouped into sittings: each booking of a sitting was made less than
+    so many ``minutes`` after the one before. A sitting is a return if its first booking is."""
+    # Spark joins bookings that are exactly the gap apart, so the gap is a microsecond shorter.
+    gap = f"{minutes - 1} minutes 59 seconds 999999 microseconds"
+    sittings = flagged.groupBy("patient_id", F.session_window("created_at", gap)).agg(
+        F.min("created_at").alias("session_start"),
+        F.max("created_at").alias("session_end"),
+        F.count("*").alias("bookings"),
+        F.size(F.collect_set("doctor_id")).cast("long").alias("doctors"),
+        F.min_by("is_rebooking", F.struct("created_at", "booking_id")).alias("is_rebooking"),
+    )
+    return sittings.drop("session_window")
+
+
+def doctor_engagement_survival(fact: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """The Kaplan-Meier estimate of how many doctors stay engaged for longer than so many months from their first
+    engaged one. Only months that ended before ``as_of`` count; doctors engaged in the last of them have
+    not lapsed yet."""
+    past = fact.filter(F.last_day("booking_month") < F.lit(as_of).cast("date"))
+    first = F.min(F.when(F.col("is_engaged"), F.col("booking_month"))).over(Window.partitionBy("doctor_id"))
+    since = past.withColumn("first", first).filter("booking_month >= first").groupBy("doctor_id", "first")
+    spells = since.agg(F.min(F.when(~F.col("is_engaged"), F.col("booking_month"))).alias("lapse"), F.max("booking_month").alias("last"))
+    end = F.coalesce("lapse", F.add_months("last", 1))
+    months = F.months_between(end, "first").cast("int").alias("months_engaged")
+    ended = spells.groupBy(months).agg(F.count("*").alias("doctors"), F.count("lapse").alias("lapsed_doctors"))
+    # From here on there is one row per month of the longest spell.
+    every = ended.agg(F.explode(F.sequence(F.lit(1), F.max("months_engaged"))).alias("months_engaged"))
+    counts = every.join(ended, "months_engaged", "left").na.fill(0)
+    order = Window.partitionBy(F.lit(1)).orderBy("months_engaged")
+    at_risk = F.sum("doctors").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    counts = counts.select("months_engaged", at_risk.alias("doctors_at_risk"), "lapsed_doctors")
+    stay = F.collect_list(1 - F.col("lapsed_doctors") / F.col("doctors_at_risk")).over(order)
+    return counts.withColumn("survival_percent", F.aggregate(stay, F.lit(100.0), lambda share, next_: share * next_))

@@ -12,20 +12,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HASH = "_key_hash"
 
 
 def splittable_join(
-    big: DataFrame, small: DataFrame, key: str | Sequence[str], how: str = "inner"
+    big: DataFrame,
+    small: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
-    """``big.join(small, key, how)`` for ``how`` in inner, left, left_semi and left_anti, planned so
+    """``big.join(small, key, how)``, narrowed by a further ``condition`` on other columns, for ``how`` in inner, left, left_semi and left_anti, planned so
     that adaptive execution can split the rows of a hot key in ``big``. Rows, and columns in order,
     are those of the plain join. The key columns must have the same types on both sides."""
     columns = [key] if isinstance(key, str) else list(key)
     hashed = F.xxhash64(*columns)
+    if condition is not None:
+        left, right = big.withColumn(_HASH, hashed), small.withColumn(_HASH, hashed)
+        right = right.withColumnsRenamed({c: f"_right{c}" for c in (*columns, _HASH)})
+        for c in (*columns, _HASH):
+            condition = condition & (F.col(c) == F.col(f"_right{c}"))
+        return left.join(right, condition, how).drop(_HASH, *(f"_right{c}" for c in (*columns, _HASH)))
     joined = big.withColumn(_HASH, hashed).join(small.withColumn(_HASH, hashed), [*columns, _HASH], how)
     if how in ("left_semi", "left_anti"):
         return joined.select(*big.columns)

@@ -12,8 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carecadence.functions.dates import as_date
 from carecadence.functions.predicates import ACCEPTED_BOOKED_BY
-from carecadence.operators import bookings, doctors, marts, patients, quality, reports, staging
+from carecadence.operators import bookings, calendars, doctors, marts, patients, quality, reports, staging
 from carecadence.plans import builds, loads
 from carecadence.plans.models import BookingModels
 from carecadence.settings import run_now
@@ -440,3 +441,45 @@ def doctor_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of the doctors' records, stored with its descriptions and read back."""
     history = reports.doctor_history(_models(spark, source_dir).staged_doctors)
     return _store(spark, source_dir).overwrite(history, "core/doctor_history", *reports.HISTORY_DESCRIPTION)
+
+
+def bookings_with_doctor_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each booking with its doctor's city and specializations as recorded when it was made."""
+    models = _models(spark, source_dir)
+    return reports.bookings_with_doctor_record(models.latest_booking_event, reports.doctor_history(models.staged_doctors))
+
+
+def patient_booking_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings that a patient made in one sitting, and whether the sitting was a return."""
+    return reports.patient_booking_sessions(_models(spark, source_dir).flag_rebooking)
+
+
+def doctor_engagement_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long doctors stay engaged once they start."""
+    models = _models(spark, source_dir)
+    return reports.doctor_engagement_survival(models.fact_doctors_engagement, models.as_of)
+
+
+# -- calendars -------------------------------------------------------------------------------
+def double_booked_calendars(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a calendar holds overlapping appointments."""
+    return calendars.double_booked_calendars(_models(spark, source_dir).appointment_schedule)
+
+
+def canceled_slot_refill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many canceled appointments had their time booked again, per month."""
+    models = _models(spark, source_dir).pin("appointment_schedule")
+    return calendars.canceled_slot_refill(models.appointment_schedule)
+
+
+def calendar_slot_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booked time against the weekly slot templates of each calendar, week by week."""
+    models = _models(spark, source_dir).pin("appointment_schedule")
+    return calendars.calendar_slot_utilization(models.appointment_schedule, models.raw.calendars, models.as_of)
+
+
+def open_appointment_slots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every appointment that can still be booked in the reporting month and the five after it."""
+    models = _models(spark, source_dir)
+    month = as_date(models.as_of).replace(day=1)
+    return calendars.open_appointment_slots(models.appointment_schedule, models.raw.calendars, month)
