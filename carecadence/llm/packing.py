@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from carecadence.llm.bpe import library_encoding
 from carecadence.llm.tables import staged, text_slices
@@ -66,15 +68,31 @@ def deal(sizes: list[int], capacity: int = SEQUENCE) -> list[list[int]]:
         parts += 1
 
 
+def _ids(text: str, path: str) -> np.ndarray:
+    """Ids of a text. The faster encoder gives up on very long runs of white space; the tokenizers library takes
+    those texts and gives the same ids."""
+    try:
+        return library_encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_exact_encoder(path).encode(text, add_special_tokens=False).ids)
+
+
+@cache
+def _exact_encoder(path: str) -> Tokenizer:
+    encoder = Tokenizer.from_file(path)
+    encoder.no_truncation()
+    encoder.no_padding()
+    return encoder
+
+
 def _pieces(path: str, with_ids: bool) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = library_encoding(path)
         for batch in batches:
             keys, at = batch.column(0), 0
             for texts in text_slices(batch.column(1)):
                 rows: list[tuple] = []
                 for i, text in enumerate(texts.to_pylist(), at):
-                    ids = np.append(model.encode_to_numpy(text or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
+                    ids = np.append(_ids(text or "", path), END_OF_TEXT).astype("<u4")
                     full = len(ids) // SEQUENCE * SEQUENCE
                     rest = len(ids) - full
                     thirds = [full, full + rest // 3, full + 2 * rest // 3] if rest > PIECE else [full] if rest else []
