@@ -23,8 +23,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-# Words remembered by a process; when full, the memory starts anew.
+# Pairs of tokens, and letters in stretches of text, that a process remembers; when full, the memory starts anew.
 REMEMBERED = 300_000
+REMEMBERED_LETTERS = 8 << 20
+STRETCH_COST = 100  # letters that a remembered stretch counts for besides its own
 SPACE_RUN = regex.compile(r" \s")
 SPACE_BEFORE_WORD = regex.compile(r"(?= \S)")
 
@@ -64,6 +66,8 @@ class Tokenizer:
         self.spelled = spec["decoder"] is None
         self._offset_table(model["vocab"])
         self.memory: dict[str, bytes] = {}
+        self.remembered = 0
+        self.reach = max(map(len, self.text_of))
 
     def _read_vocabulary(self, model: dict) -> None:
         """Number the symbols: 0 to 255 for bytes, 256 on for bytes that end a word; tokens are strings
@@ -146,7 +150,7 @@ class Tokenizer:
         """The longest token that starts at ``at``; -1 at the end."""
         if at == len(text):
             return -1
-        n = self.trie.longest_prefix(text[at:])
+        n = self.trie.longest_prefix(text[at : at + self.reach])
         while n and text[at : at + n] not in self.trie:
             n -= 1
         return self.trie.get(text[at : at + n])
@@ -195,8 +199,10 @@ class Tokenizer:
         """Ids of a stretch of text that no word reaches out of."""
         ids = self.memory.get(stretch)
         if ids is None:
-            if len(self.memory) >= REMEMBERED:
+            if self.remembered >= REMEMBERED_LETTERS:
                 self.memory.clear()
+                self.remembered = 0
+            self.remembered += STRETCH_COST + 4 * len(stretch)
             found = array("I")
             for word in self.words.findall(stretch):
                 found.extend(self.encode_word(word))
