@@ -31,7 +31,7 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)  # every difference modulo 31 occurs between two of them
 BLOCK = LENGTH - PERIOD + 1
 CHUNK_BYTES = 2 << 20
-PART_KEYS = 4 << 20  # names sorted by one task at a time
+PART_KEYS = 2 << 20  # names sorted by one task at a time
 BUCKETS = 3  # sorted one after the other
 
 _BYTES = np.random.default_rng(2024).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -193,21 +193,29 @@ def _answer(either: bool) -> Callable:
     with ``either``, any other chunk."""
 
     def answer(part: pa.Table) -> pa.Table:
-        part = part.combine_chunks().sort_by("chunk")
-        lists = [_unpack(n.as_buffer()) for n in part["names"]]
-        names = np.concatenate(lists)
+        chunks = part["chunk"].to_numpy()
+        by_chunk = np.argsort(chunks, kind="stable").tolist()
+        asked = part["names"]
+        sizes = [len(asked[i].as_buffer()) // 8 for i in by_chunk]
+        names = np.empty(sum(sizes), dtype=np.uint64)
+        at = 0
+        for i, size in zip(by_chunk, sizes, strict=True):
+            names[at : at + size] = _unpack(asked[i].as_buffer())
+            at += size
         order = np.argsort(names, kind="stable")
-        same = names[order[1:]] == names[order[:-1]]
-        held = np.zeros(len(names), dtype=bool)
+        names = names[order]
+        same = names[1:] == names[:-1]
+        del names
+        held = np.zeros(len(order), dtype=bool)
         held[order[1:][same]] = True
         if either:
             held[order[:-1][same]] = True
         bits, at = [], 0
-        for own in lists:
-            mine = held[at : at + len(own)]
+        for size in sizes:
+            mine = held[at : at + size]
             bits.append(np.packbits(mine).tobytes() if mine.any() else None)
-            at += len(own)
-        told = pa.table({"chunk": part["chunk"], "part": part["part"], "bits": pa.array(bits, pa.binary())})
+            at += size
+        told = pa.table({"chunk": chunks[by_chunk], "part": part["part"], "bits": pa.array(bits, pa.binary())})
         return told.filter(pc.is_valid(told["bits"]))
 
     return answer
