@@ -171,7 +171,8 @@ def components(edges: DataFrame) -> DataFrame:
         large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b")
-        pairs = staged(small.unionAll(least.select("a", F.col("m").alias("b"))).distinct())
+        linked, pairs = pairs, staged(small.unionAll(least.select("a", F.col("m").alias("b"))).distinct())
+        discard(linked)
         state = tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == before:
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
@@ -250,19 +251,28 @@ def _classes(texts: DataFrame, bags: DataFrame) -> DataFrame:
     close = F.least("size", "low_size") >= SIMILARITY * F.greatest("size", "low_size")
     pairs = members.filter("id > low").join(centres, "band").filter(close)
     links = staged(_verified(pairs.select(F.col("low").alias("a"), F.col("id").alias("b")).distinct(), bags))
-    further = staged(_compared(members.filter("id > low").drop("low"), components(links), bags))
-    return components(links.unionAll(further))
+    known = components(links)
+    grouped = _grouped(members.filter("id > low").drop("low"), known)
+    discard(members, known)
+    further = staged(_compared(grouped, bags))
+    discard(grouped)
+    found = components(links.unionAll(further))
+    discard(links, further)
+    return found
+
+
+def _grouped(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members`` with the root of the class each is in so far."""
+    known = roots.select(F.col("node").alias("id"), F.col("root").alias("known"))
+    return staged(members.join(known, "id", "left").select("id", "size", "band", F.coalesce("known", "id").alias("root")))
 
 
-def _compared(members: DataFrame, roots: DataFrame, bags: DataFrame) -> DataFrame:
-    """Links (a, b) between ``members`` (id, size, band) of a bucket that are in different classes so far.
+def _compared(now: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links (a, b) between texts (id, size, band, root) of a bucket that are in different classes so far.
 
     The class with the smallest id, mostly the largest, is not compared with itself. The others are cut into
     blocks, and so is that class; each block of the others meets every block.
     """
-    known = roots.select(F.col("node").alias("id"), F.col("root").alias("known"))
-    now = members.join(known, "id", "left").select("id", "size", "band", F.coalesce("known", "id").alias("root"))
-    now = staged(now)
     several = now.groupBy("band").agg(F.min("root").alias("first"), F.max("root").alias("last")).filter("first < last")
     now = now.join(several.select("band", "first"), "band").withColumn("other", F.col("root") != F.col("first")).drop("first")
     weight = F.greatest("size", F.lit(SHORT))

@@ -16,6 +16,9 @@ from carecadence.settings import checkpoint_dir
 # Text worked on at once in a Python task. Several arrays as long as the text are alive at a time.
 SLICE_BYTES = 4 << 20
 
+# Folder name and path of each table that this process staged and did not delete yet.
+_written: dict[str, str] = {}
+
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,6 +48,7 @@ def staged(df: DataFrame) -> DataFrame:
     path = shared_folder(spark)
     with _free_shuffles(spark):
         df.write.parquet(path)
+    _written[path.rsplit("/", 1)[1]] = path
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -61,9 +65,34 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
         start = stop
 
 
-def discard(df: DataFrame) -> None:
-    """Delete the files of a table that ``staged`` wrote and nothing reads any more."""
-    spark = df.sparkSession
-    for file in {name.rsplit("/", 1)[0] for name in df.inputFiles()}:
-        path = spark._jvm.org.apache.hadoop.fs.Path(file)
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``staged`` wrote in this process and nothing reads any more."""
+    for df in tables:
+        _delete(df.sparkSession, {file.rsplit("/", 1)[0].rsplit("/", 1)[1] for file in df.inputFiles()})
+
+
+def _delete(spark: SparkSession, names: set[str]) -> None:
+    for name in names & _written.keys():
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(name))
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+class Leftovers:
+    """The tables that operators stage while ``recorded`` is open. Their results may read them until they are
+    stored themselves; then ``clear`` deletes them."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.names: set[str] = set()
+
+    @contextmanager
+    def recorded(self) -> Iterator[None]:
+        before = set(_written)
+        try:
+            yield
+        finally:
+            self.names |= _written.keys() - before
+
+    def clear(self) -> None:
+        _delete(self.spark, self.names)
+        self.names = set()

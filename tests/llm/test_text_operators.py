@@ -164,3 +164,15 @@ def test_encoded_columns(spark):
     docs = spark.createDataFrame([(1, "Hello"), (2, None)], "id long, text string").select("id", bpe.encoded("text", path).alias("ids"))
     got = dict(docs.select("id", F.sha2(bpe.decoded("ids", path).cast("binary"), 256)).collect())
     assert got == {1: hashlib.sha256(b"hello</w>").hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
+
+
+@pytest.mark.parametrize("text", ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "ab" * 500_000], ids=["spaces", "lines", "letters"])
+def test_million_letters_without_a_word_border(spark, text):
+    byte_level = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.packed(spark.createDataFrame([(1, text)], "doc_id long, text string"), byte_level)
+    ids = b"".join(r.ids for r in pieces.orderBy("start").collect())
+    assert np.frombuffer(ids, dtype="<u4").tolist() == [*Library.from_file(byte_level).encode(text, add_special_tokens=False).ids, 1]
+    word_ends = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    model = Library.from_file(word_ends)
+    model.no_truncation()
+    assert bpe.tokenizer(word_ends).encode(text).tolist() == model.encode(text, add_special_tokens=False).ids
