@@ -30,7 +30,7 @@ LENGTH = 50
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)  # every difference modulo 31 occurs between two of them
 BLOCK = LENGTH - PERIOD + 1
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 PART_KEYS = 2 << 20  # names sorted by one task at a time
 BUCKETS = 3  # sorted one after the other
 
@@ -83,8 +83,11 @@ class Chunk:
     def starts(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions where ``length`` bytes fit into the text, and for each position its text."""
         text = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
-        room = np.repeat(self.begins + self.sizes - length, self.sizes)
-        return np.flatnonzero(np.arange(len(self.body)) <= room), text
+        fits = np.zeros(len(self.body) + 1, dtype=np.int8)
+        room = self.sizes >= length
+        np.add.at(fits, self.begins[room], 1)
+        np.subtract.at(fits, (self.begins + self.sizes - length + 1)[room], 1)
+        return np.flatnonzero(np.cumsum(fits[:-1], dtype=np.int8)), text
 
     def cover_blocks(self) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the cover's blocks, and their names."""
