@@ -85,8 +85,8 @@ class Chunk:
         text = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
         fits = np.zeros(len(self.body) + 1, dtype=np.int8)
         room = self.sizes >= length
-        np.add.at(fits, self.begins[room], 1)
-        np.subtract.at(fits, (self.begins + self.sizes - length + 1)[room], 1)
+        fits[self.begins[room]] += 1
+        fits[(self.begins + self.sizes - length + 1)[room]] -= 1
         return np.flatnonzero(np.cumsum(fits[:-1], dtype=np.int8)), text
 
     def cover_blocks(self) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +114,7 @@ class Chunk:
         name = _names(self.body, LENGTH)[at] if len(at) else np.zeros(0, dtype=np.uint64)
         order = np.argsort(name, kind="stable")
         at = at[order]
-        return at, np.searchsorted(self.begins + self.sizes, at, side="right"), name[order]
+        return at, np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)[at], name[order]
 
 
 def _first(names: np.ndarray) -> np.ndarray:
@@ -182,7 +182,12 @@ def _each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Chunk
 def _ask(names_of: Callable, parts: int, among: range) -> Callable:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, chunk in _each_chunk(batches):
-            asked = list(_questions(names_of(row, chunk), parts, among))
+            names = names_of(row, chunk)
+            if len(among) < parts:
+                own = _part(names, parts)
+                names = names[(own >= among.start) & (own < among.stop)]
+            names = np.sort(names)
+            asked = list(_questions(names[_first(names)], parts, among))
             if asked:
                 part, names = zip(*asked, strict=True)
                 columns = [pa.array(part, pa.int64()), pa.array([row["chunk"].as_py()] * len(part)), pa.array(names, pa.binary())]
@@ -236,7 +241,7 @@ def _joined(chunks: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def _block_names(row: dict, chunk: Chunk) -> np.ndarray:
-    return np.unique(chunk.cover_blocks()[1])
+    return chunk.cover_blocks()[1]
 
 
 def _marked(parts: int) -> Callable:
@@ -254,14 +259,14 @@ def _marked(parts: int) -> Callable:
     return mark
 
 
-def _candidate_strings(row: dict, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _candidates(row: dict, chunk: Chunk) -> np.ndarray:
     bits = np.frombuffer(row["candidates"].as_buffer(), dtype=np.uint8)
-    return chunk.strings(np.unpackbits(bits, count=len(chunk.body)).astype(bool))
+    return np.unpackbits(bits, count=len(chunk.body)).view(bool)
 
 
 def _string_names(row: dict, chunk: Chunk) -> np.ndarray:
-    names = _candidate_strings(row, chunk)[2]
-    return names[_first(names)]
+    at = np.flatnonzero(_candidates(row, chunk))
+    return _names(chunk.body, LENGTH)[at] if len(at) else np.zeros(0, dtype=np.uint64)
 
 
 def _cut(parts: int, with_text: bool) -> Callable:
@@ -269,7 +274,7 @@ def _cut(parts: int, with_text: bool) -> Callable:
         for row, chunk in _each_chunk(batches):
             ids = row["ids"].values
             keys = ids.to_pylist()
-            at, text, names = _candidate_strings(row, chunk)
+            at, text, names = chunk.strings(_candidates(row, chunk))
             first = _first(names)
             run = np.cumsum(first) - 1
             earlier = _answers(names[first], parts, row["answers"].as_py())[run]
@@ -278,8 +283,8 @@ def _cut(parts: int, with_text: bool) -> Callable:
             within = rank[text] > rank[text[first]][run] if len(at) else np.zeros(0, dtype=bool)
             gone = at[earlier | within]
             edges = np.zeros(len(chunk.body) + 1, dtype=np.int32)
-            np.add.at(edges, gone, 1)
-            np.subtract.at(edges, gone + LENGTH, 1)
+            edges[gone] += 1
+            edges[gone + LENGTH] -= 1
             removed = np.cumsum(edges[:-1]) > 0
             rows = []
             for begin, size in zip(chunk.begins.tolist(), chunk.sizes.tolist(), strict=True):
