@@ -63,7 +63,12 @@ SURROUNDING_NAMES = frozenset(
     "widget".split()
 )
 
-FEATURES = ("words", "links", "words before", "links before", "words after", "links after", "place", "heading")
+# How the line at the foot of a page that names its owner begins or ends.
+IMPRINT = re.compile(r"[^\w©]*(?:©|\(c\)|copyright\b)|.*\ball rights reserved\W*\Z", re.IGNORECASE | re.DOTALL)
+PARAGRAPH = 10  # words from which a block outside any article may belong to one
+ARTICLE_PLACE, UNKNOWN_PLACE, BESIDE_ARTICLE, SURROUNDING_PLACE = 1, 0, -0.5, -1
+
+FEATURES = ("words", "links", "words before", "links before", "words after", "links after", "place", "heading", "imprint")
 
 
 def _is_surrounding(tag: str, attributes: str, in_article: bool) -> bool:
@@ -75,14 +80,15 @@ def _is_surrounding(tag: str, attributes: str, in_article: bool) -> bool:
 
 def blocks(page: str) -> tuple[list[str], np.ndarray]:
     """Text blocks of a page in order, white space made single spaces, and their ``FEATURES``. The
-    place is 1 in an article, -1 in what surrounds one, else 0. Unclosed tags end with the element
-    they stand in."""
+    place is 1 in an article, -1 in what surrounds one, -0.5 beside one, else 0. Unclosed tags end with the
+    element they stand in."""
     texts: list[str] = []
-    rows: list[tuple[int, float, int, bool]] = []
+    rows: list[tuple[int, float, int, bool, bool]] = []
+    wrapped: list[int] = []  # for each block, how many wrappers it stands in
     parts: list[str] = []
     linked = links = 0  # letters in links of this block; links open
     heading = False
-    open_tags: list[tuple[str, int]] = []  # with the place of their content
+    open_tags: list[tuple[str, int, int]] = []  # with the place of their content and the wrappers around it
 
     def end_block() -> None:
         nonlocal linked
@@ -90,7 +96,8 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
         if text:
             place = max(-1, open_tags[-1][1]) if open_tags else 0
             texts.append(text)
-            rows.append((text.count(" ") + 1, min(1.0, linked / len(text)), place, heading))
+            rows.append((text.count(" ") + 1, min(1.0, linked / len(text)), place, heading, bool(IMPRINT.match(text))))
+            wrapped.append(open_tags[-1][2] if open_tags else 0)
         parts.clear()
         linked = 0
 
@@ -130,22 +137,44 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
             continue
         if tag in OPTIONAL_END and open_tags and open_tags[-1][0] == tag:
             open_tags.pop()
-        place = open_tags[-1][1] if open_tags else 0
+        place, wrappers = open_tags[-1][1:] if open_tags else (0, 0)
         if tag in ARTICLE:
             place = 1 if place > OUTSIDE else OUTSIDE
         elif place > OUTSIDE and _is_surrounding(tag, found[5], place > 0):
             certain = place > 0 or (tag in SURROUNDINGS and tag != "form") or tag == "header"
             place = OUTSIDE if certain else WRAPPER
-        open_tags.append((tag, place))
+            wrappers += 1
+        open_tags.append((tag, place, wrappers))
     add(page[at:])
     end_block()
 
-    own = np.array(rows, dtype=float).reshape(-1, 4)
+    own = np.array(rows, dtype=float).reshape(-1, 5)
+    own[:, 2] = _settled_places(own, np.array(wrapped, dtype=int))
     around = np.zeros((len(own) + 2, 2))
     around[1:-1] = own[:, :2]
     return texts, np.column_stack([own[:, :2], around[:-2], around[2:], own[:, 2:]])
 
 
+def _settled_places(own: np.ndarray, wrapped: np.ndarray) -> np.ndarray:
+    """The places of all blocks, seen together. Sites mark up comments and teasers as articles too, so only the
+    articles in the fewest wrappers count, and those in wrappers only if they say more than the paragraphs
+    outside. Text beside an article that says more than it does may belong to the page's main text."""
+    place = own[:, 2].copy()
+    inside = place == ARTICLE_PLACE
+    if not inside.any():
+        return place
+    fewest = wrapped[inside].min()
+    place[inside & (wrapped > fewest)] = SURROUNDING_PLACE
+    inside = place == ARTICLE_PLACE
+    unlinked = own[:, 0] * (1 - own[:, 1])
+    outside = place == UNKNOWN_PLACE
+    if unlinked[outside & (unlinked >= PARAGRAPH)].sum() <= unlinked[inside].sum():
+        place[outside] = BESIDE_ARTICLE
+    elif fewest:
+        place[inside] = SURROUNDING_PLACE
+    return place
+
+
 class Tree:
     """A binary decision tree that splits where Gini impurity falls most."""
 

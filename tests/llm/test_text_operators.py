@@ -106,6 +106,26 @@ def test_main_text_in_a_wrapper_named_after_its_surroundings():
     assert main_text("<aside><article><p>One two three.</p></article></aside>") == ""
 
 
+@pytest.mark.parametrize("links", [4, 12, 40])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_link_bars_and_owner_lines_are_no_article_text(links, tag):
+    bar = "<div>" + " ".join(f"<a href='/{i}'>Topic {i}</a>" for i in range(links)) + "</div>"
+    said = ["Rain fell all morning, and the boats stayed where they were.", "All rights reserved." if tag == "article" else "Short one.", "The crews drank coffee and argued about the forecast."]
+    article = "".join(f"<p>{text}</p>" for text in said)
+    page = f"{bar}<{tag}>{article}</{tag}>{bar}<div>© 2024 Harbour News</div>"
+    assert main_text(page) == "\n\n".join(said)
+
+
+@pytest.mark.parametrize("side", ["<div id='comments'>", "<div class='sidebar'>", "<section class='related'><div>"])
+@pytest.mark.parametrize("wrapper", ["<div>", "<div class='has-sidebar'>"])
+def test_comments_and_teasers_marked_up_as_articles_go(side, wrapper):
+    article = "<p>Rain fell all morning, and the boats stayed where they were.</p>"
+    comment = f"{side}<article><p>I was there too.</p></article></div>"
+    text = "Rain fell all morning, and the boats stayed where they were."
+    assert main_text(f"{wrapper}<article>{article}</article>{comment}</div>") == text
+    assert main_text(f"<div class='post'>{article}</div>{comment}") == text
+
+
 
 def test_licenses(spark):
     rows = [
