@@ -178,7 +178,7 @@ def _settled_places(own: np.ndarray, wrapped: np.ndarray) -> np.ndarray:
 class Tree:
     """A binary decision tree that splits where Gini impurity falls most."""
 
-    def __init__(self, rows: np.ndarray, labels: np.ndarray, depth: int = 5):
+    def __init__(self, rows: np.ndarray, labels: np.ndarray, depth: int = 7):
         self.keep = bool(labels.mean() >= 0.5)
         self.feature: int | None = None
         best = len(labels) * _impurity(labels) - 1e-9
