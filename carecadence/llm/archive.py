@@ -25,6 +25,7 @@ from carecadence.llm.tables import staged
 
 FRAME_BYTES = 1 << 18
 BUNDLE_BYTES = 64 << 20  # before compression
+MOST_TASKS = 100_000  # that read an archive back
 
 # The seekable Zstandard format: a skippable frame of little-endian numbers, two per frame
 # (compressed and plain size), then the number of frames, a zero byte and an end mark.
@@ -199,7 +200,10 @@ def read_archive(index: DataFrame, folder: str, with_payload: bool = True) -> Da
 
     kinds = {pa.int64(): "long", pa.string(): "string", pa.binary(): "binary"}
     schema = ", ".join(f"{name} {kinds[kind]}" for name, kind in names.items())
-    frames = index.select("bundle", "frame", "offset", "length").repartition("bundle", "frame")
+    # A stated number of partitions: the index is small, but the records behind it are not.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = min(max(index.sparkSession.sparkContext.defaultParallelism, size // BUNDLE_BYTES), MOST_TASKS)
+    frames = index.select("bundle", "frame", "offset", "length").repartition(tasks, "bundle", "frame")
     return frames.sortWithinPartitions("bundle", "frame", "offset").mapInArrow(read, schema)
 
 
