@@ -107,6 +107,41 @@ def patient_channel_mix(scope: DataFrame) -> DataFrame:
     )
 
 
+def booking_event_accounting(
+    marketplace_raw: DataFrame, external_raw: DataFrame, latest: DataFrame, scope: DataFrame, doctors_raw: DataFrame
+) -> DataFrame:
+    """What became of every delivered booking row, per feed and month of creation: counted in the doctor
+    metrics, delivered again later, superseded in its chain, canceled, of an unknown doctor, or out of range.
+
+    Rows are counted per doctor before they meet the doctors, so a busy doctor is one row per month by then.
+    """
+    deliveries = label_feeds(marketplace_raw, external_raw)
+    last = deliveries.groupBy(F.col("id").alias("booking_id")).agg(
+        F.max(F.struct("loaded_at", "feed", "created_at", "doctor_id")).alias("last")
+    )
+    # How far an id gets: 1 latest event of a chain, 2 not canceled either, 3 in the doctor metrics.
+    reached = latest.select("booking_id", F.when(F.col("canceled_at").isNull(), 2).otherwise(1).alias("reached"))
+    reached = reached.unionByName(scope.select("booking_id", F.lit(3).alias("reached")))
+    reached = reached.groupBy("booking_id").agg(F.max("reached").alias("reached"))
+    month = _month("last.created_at").alias("created_month")
+    doctor = F.when(F.col("reached") == 2, F.col("last.doctor_id")).alias("doctor_id")
+    counts = last.join(reached, "booking_id", "left").groupBy(F.col("last.feed").alias("feed"), month, "reached", doctor)
+    doctors = doctors_raw.select(F.col("id").alias("doctor_id"), F.lit(True).alias("known")).distinct()
+    counts = counts.agg(F.count("*").alias("n")).join(doctors, "doctor_id", "left")
+    outcome = (
+        F.when(F.col("reached") == 3, "counted").when(F.col("reached").isNull(), "superseded").when(F.col("reached") == 1, "canceled")
+        .when(F.col("known").isNull(), "unknown_doctor").otherwise("out_of_range")
+    )
+    # Of all rows of a month, those that are no id's last delivery were delivered again.
+    both = F.array(F.struct(outcome.alias("outcome"), F.col("n")), F.struct(F.lit("redelivered").alias("outcome"), (-F.col("n")).alias("n")))
+    judged = counts.select("feed", "created_month", F.inline(both))
+    delivered = deliveries.groupBy("feed", _month("created_at").alias("created_month")).agg(F.count("*").alias("n"))
+    rows = judged.unionByName(delivered.withColumn("outcome", F.lit("redelivered")))
+    rows = rows.groupBy("feed", "created_month", "outcome").agg(F.sum("n").alias("event_rows")).filter("event_rows > 0")
+    of_month = F.sum("event_rows").over(Window.partitionBy("feed", "created_month"))
+    return rows.withColumn("percent_of_month", percent(F.col("event_rows"), of_month))
+
+
 def late_delivery_completeness(marketplace_raw: DataFrame, external_raw: DataFrame) -> DataFrame:
     """How much of a month's events had been delivered so many days after the month's end. Repeated
     deliveries of an event don't count."""

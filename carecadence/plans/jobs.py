@@ -431,6 +431,14 @@ def late_delivery_completeness(spark: SparkSession, source_dir: str) -> DataFram
     return reports.late_delivery_completeness(raw.bookings, raw.external_bookings)
 
 
+def booking_event_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many delivered booking rows reach the doctor metrics, and what became of the others."""
+    models = _models(spark, source_dir).pin("latest_booking_event")
+    return reports.booking_event_accounting(
+        models.raw.bookings, models.raw.external_bookings, models.latest_booking_event, models.doctor_booking_scope, models.raw.doctors
+    )
+
+
 def specialization_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly bookings, cancellations, patients and doctors per medical specialization."""
     models = _models(spark, source_dir)

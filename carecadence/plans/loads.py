@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from carecadence.operators import bookings
 from carecadence.operators.skew import splittable_join
+from carecadence.settings import materialize
 from carecadence.sources.store import TableStore
 
+# So many new ids fit into every task's memory; more are joined through a shuffle.
+BROADCAST_IDS = 1_000_000
 BOOKING_FACT_TABLE = "core/fact_bookings"
 LATEST_STATE_TABLE = "core/latest_booking_state"
 
@@ -51,6 +54,21 @@ def incremental_append(
     return store.read(name)
 
 
+def unseen_fact_rows(stored: DataFrame, marketplace: DataFrame, external: DataFrame, change_log: DataFrame) -> DataFrame:
+    """Fact rows of the events whose id ``stored`` lacks.
+
+    The new ids are found first, from id columns alone. A day brings few of them, so they are sent to the
+    scans of the feeds and the log, and no older event is shuffled or joined.
+    """
+    events = bookings.union_booking_feeds(marketplace, external).select(*bookings.EVENT_COLUMNS)
+    ids = materialize(bookings.unseen_rows(events.select("booking_id").distinct(), stored, "booking_id"))
+    few = ids.count() <= BROADCAST_IDS
+    ids = ids.select(F.col("booking_id").alias("_new_id"))
+    ids = F.broadcast(ids) if few else ids
+    is_new = F.col("booking_id").eqNullSafe(F.col("_new_id"))
+    return bookings.fact_from_events(events.join(ids, is_new, "left_semi"), change_log.join(ids, is_new, "left_semi"))
+
+
 def incremental_booking_load(
     store: TableStore,
     marketplace: DataFrame,
@@ -61,6 +79,11 @@ def incremental_booking_load(
     table: str = BOOKING_FACT_TABLE,
 ) -> DataFrame:
     """Daily load of the booking fact from staged feeds and change log rows."""
+    if store.exists(table) and not full_refresh:
+        if batch_id not in store.committed_batch_ids(table):
+            new = unseen_fact_rows(store.read(table), marketplace, external, change_log)
+            store.append_batch(new, table, batch_id)
+        return store.read(table).select(*bookings.FACT_COLUMNS)
     fact = bookings.fact_bookings(marketplace, external, change_log)
     description, comments = bookings.FACT_DESCRIPTION
     return incremental_append(
