@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carecadence.functions.dates import as_date
 from carecadence.functions.predicates import ACCEPTED_BOOKED_BY
-from carecadence.operators import bookings, calendars, doctors, marts, patients, quality, reports, staging
+from carecadence.operators import bookings, calendars, doctors, identities, marts, patients, quality, reports, staging
 from carecadence.plans import builds, loads
 from carecadence.plans.models import BookingModels
 from carecadence.settings import run_now
@@ -457,6 +457,11 @@ def bookings_with_doctor_record(spark: SparkSession, source_dir: str) -> DataFra
     return reports.bookings_with_doctor_record(models.latest_booking_event, reports.doctor_history(models.staged_doctors))
 
 
+def patient_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which patient ids belong to one person."""
+    return identities.patient_identity_groups(_models(spark, source_dir).staged_patients)
+
+
 def patient_booking_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bookings that a patient made in one sitting, and whether the sitting was a return."""
     return reports.patient_booking_sessions(_models(spark, source_dir).flag_rebooking)
