@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carecadence.llm import near
 from carecadence.llm.archive import read_archive, write_archive
 from carecadence.llm.near import near_duplicates
-from carecadence.llm.repeats import COVER, PERIOD, without_repeats
+from carecadence.llm.repeats import COVER, PERIOD, Chunk, Stretches, without_repeats
 from carecadence.llm.topk import top_k
 from corpus_pipeline import drop_near_duplicates, drop_repeated_passages
 
@@ -35,6 +35,25 @@ def test_every_difference_is_covered():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
 
+def test_copied_texts_are_compared_by_stretches():
+    draw = random.Random(5)
+    text = bytes(draw.randrange(97, 123) for _ in range(20_000))
+    chunk = Chunk(np.array([len(text)] * 2), memoryview(text * 2))
+    strings = np.zeros(2 * len(text), dtype=bool)
+    strings[chunk.starts()] = True
+    stretches = Stretches(chunk, strings)
+    assert strings.sum() == 2 * (len(text) - 49) == stretches.size.sum()
+    # The copy asks nothing of its own, and a question covers about 16 strings.
+    assert 10 * len(stretches.blocks) < len(text)
+    assert stretches.strings(np.ones(len(stretches.run), dtype=bool), len(strings)) == np.packbits(strings).tobytes()
+
+
+def test_texts_with_nothing_in_common_stay_whole(spark):
+    texts = ["".join(map(chr, range(a, a + 60))) for a in (33, 200)]
+    got = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in got} == dict(enumerate(texts))
+
+
 def test_repeats_equal_brute_force(spark):
     draw = random.Random(4)
     passages = ["".join(draw.choice("abcdé ") for _ in range(draw.randrange(30, 120))) for _ in range(12)]
