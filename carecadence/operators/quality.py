@@ -145,19 +145,18 @@ def unlogged_booking_events(
 ) -> DataFrame:
     """Feed events that no log row names (``not_logged``) and log rows naming an event no feed
     delivered (``unknown_event``), one row per distinct id and problem."""
-    feed_ids = (
-        marketplace_raw.select(F.col("id").alias("booking_id"))
-        .unionByName(external_raw.select(F.col("id").alias("booking_id")))
-        .distinct()
-    )
-    log_ids = change_log.select("booking_id").distinct()
-    not_logged = feed_ids.join(log_ids, "booking_id", "left_anti").withColumn(
-        "problem", F.lit("not_logged")
-    )
-    unknown = log_ids.join(feed_ids, "booking_id", "left_anti").withColumn(
-        "problem", F.lit("unknown_event")
-    )
-    return not_logged.unionByName(unknown)
+    tagged = None
+    for rows, column, source in ((marketplace_raw, "id", 1), (external_raw, "id", 1), (change_log, "booking_id", 2)):
+        ids = rows.select(F.col(column).alias("booking_id"), F.lit(source).cast("tinyint").alias("source"))
+        tagged = ids if tagged is None else tagged.unionByName(ids)
+    # Ids hardly repeat, so folding them before the exchange would hold a whole input split in memory.
+    sources = tagged.repartition("booking_id").groupBy("booking_id").agg(F.bit_or("source").alias("_in"))
+    # A missing id equals no other, so it is reported on each side that has one.
+    alone = F.col("booking_id").isNull()
+    not_logged = F.when((F.col("_in") == 1) | (alone & (F.col("_in") != 2)), "not_logged")
+    unknown = F.when((F.col("_in") == 2) | (alone & (F.col("_in") != 1)), "unknown_event")
+    problems = sources.select("booking_id", F.explode(F.array(not_logged, unknown)).alias("problem"))
+    return problems.filter(F.col("problem").isNotNull())
 
 
 def validate_booking_events(
