@@ -130,7 +130,11 @@ def open_appointment_slots(schedule: DataFrame, calendars: DataFrame, as_of: str
     first = F.date_add(day, F.pmod(F.col("weekday") - 1 - F.weekday(day), F.lit(7)))
     days = F.when(first < end, F.sequence(first, F.date_sub(end, 1), F.expr("INTERVAL 7 DAYS")))
     starts = F.sequence("from_minute", F.col("to_minute") - F.col("duration"), "duration")
-    offered = templates.withColumn("day", F.explode(days)).withColumn("minute", F.explode(starts))
+    # A calendar's day is moved before its appointments are laid out; they are told apart and compared where it lies.
+    # The number of partitions is given, since adaptive execution would merge them by their size before that.
+    parts = int(calendars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    offered = templates.withColumn("day", F.explode(days)).repartition(parts, "calendar_id", "day")
+    offered = offered.withColumn("minute", F.explode(starts))
     offered = offered.select(
         "calendar_id", _at(F.col("day"), F.col("minute")).alias("start_at"),
         _at(F.col("day"), F.col("minute") + F.col("duration")).alias("end_at"), "service", "doctor_id", "day",

@@ -113,3 +113,11 @@ def test_data_tests_and_dictionary_read_the_stored_tables(spark, landing, tmp_pa
     }
     assert {r.column_name: r.null_count for r in rows if r.relation == "fact_bookings"}["created_at"] == 1
     assert spark.table("core.dim_doctors").count() == 2
+
+
+def test_open_slots_are_moved_before_they_are_laid_out(spark, landing):
+    slots = '[{"weekday": 1, "start": "09:00", "end": "11:00", "duration": 60}]'
+    open_slots = jobs.open_appointment_slots(spark, landing(calendars=[{"id": 1, "slots": slots, "status": "enable"}]))
+    plan = open_slots._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(calendar_id" in line]
+    assert exchanges and not any("start_at" in line for line in exchanges)
