@@ -149,6 +149,17 @@ def test_merged_state_equals_latest_events_whatever_the_batching(spark, tmp_path
     assert {tuple(r) for r in state.collect()} == expected
 
 
+def test_first_merged_state_holds_events_kept_by_an_interrupted_merge(spark, tmp_path):
+    t = dt.datetime(2024, 1, 5)
+    store = TableStore(spark, str(tmp_path / "store"))
+    feed, _, log = _fact_inputs(spark, [(1, t, "booked", None)], [(1, 1)])
+    # The merge of this batch ended before it wrote a state.
+    store.append_batch(feed.select(*bookings.EVENT_COLUMNS), f"{loads.LATEST_STATE_TABLE}__events", "b0")
+    store.append_batch(log, f"{loads.LATEST_STATE_TABLE}__log", "b0")
+    state = loads.merge_latest_booking_state(store, *_fact_inputs(spark, [(2, t, "booked", None)], [(2, 2)]), "b1")
+    assert values(state, "chain_id") == [1, 2]
+
+
 # -- approximate counts -----------------------------------------------------------------------
 def test_approximate_patient_counts_stay_close(spark, data_root):
     models = BookingModels(spark, str(data_root / "sf0.01"), "2025-01-15")
