@@ -25,7 +25,7 @@ from pyspark.sql.types import BinaryType, StringType
 
 # Pairs of tokens, and letters in stretches of text, that a process remembers; when full, the memory starts anew.
 REMEMBERED = 300_000
-REMEMBERED_LETTERS = 8 << 20
+REMEMBERED_LETTERS = 32 << 20
 STRETCH_COST = 100  # letters that a remembered stretch counts for besides its own
 SPACE_RUN = regex.compile(r" \s")
 SPACE_BEFORE_WORD = regex.compile(r"(?= \S)")
@@ -172,15 +172,16 @@ class Tokenizer:
         if self.suffix:
             text = text[:-1] + chr(coded[-1] + 256)
         longest = [token for _, token in self.trie.iter_long(text)]
-        if all(map(self._fits, longest, longest[1:])):
-            return [self.id_of_rank[t] for t in longest]
-        return [self.id_of_rank[t] for t in self._search(text)]
-
-    def _search(self, text: str) -> list[int]:
-        """Tokens of a word whose longest tokens don't all fit together."""
-        tokens: list[int] = []
+        for i in range(1, len(longest)):
+            if not self._fits(longest[i - 1], longest[i]):
+                longest = self._search(text, longest[:i], longest[i])
+                break
+        return [self.id_of_rank[t] for t in longest]
+
+    def _search(self, text: str, tokens: list[int], token: int) -> list[int]:
+        """Tokens of a word whose longest tokens fit together up to ``tokens``, but not with ``token``."""
         dead = bytearray(len(text) + 1)
-        at, token = 0, self._longest(text, 0)
+        at = sum(len(self.text_of[t]) for t in tokens)
         while token >= 0:
             while True:
                 end = at + len(self.text_of[token])

@@ -186,6 +186,14 @@ def test_encoded_columns(spark):
     assert got == {1: hashlib.sha256(b"hello</w>").hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
 
 
+def test_tokenizer_remembers_a_hundred_thousand_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    own = bpe.Tokenizer(path)
+    words = [f"w{i}" for i in range(100_000)]  # made up for the test
+    own.encode(" ".join(words))
+    assert own.memory.keys() == set(words)
+
+
 @pytest.mark.parametrize("text", ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "ab" * 500_000], ids=["spaces", "lines", "letters"])
 def test_million_letters_without_a_word_border(spark, text):
     byte_level = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
