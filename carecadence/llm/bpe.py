@@ -21,7 +21,7 @@ import regex
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 # Pairs of tokens, and letters in stretches of text, that a process remembers; when full, the memory starts anew.
 REMEMBERED = 300_000
@@ -279,6 +279,23 @@ def decoded(ids: Column | str, path: str) -> Column:
     return decode.asNondeterministic()(ids)
 
 
+def encoded_and_decoded(text: Column | str, path: str) -> Column:
+    """``ids`` as ``encoded`` returns them and the ``text`` that they decode to, as one struct. One Python
+    process does both, so a task holds the vocabulary and its batch of texts once."""
+
+    @F.arrow_udf(StructType().add("ids", BinaryType()).add("text", StringType()))
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        model = tokenizer(path)
+        coded, plain = [], []
+        for t in texts:
+            ids = model.encode(t.as_py() or "")
+            coded.append(ids.tobytes())
+            plain.append(model.decode(ids))
+        return pa.StructArray.from_arrays([pa.array(coded, pa.binary()), pa.array(plain, pa.string())], ["ids", "text"])
+
+    return encode_and_decode.asNondeterministic()(text)
+
+
 @cache
 def library_encoding(path: str) -> tiktoken.Encoding:
     """The tiktoken library's encoder for a plain byte-level tokenizer file: the same ids, faster, where

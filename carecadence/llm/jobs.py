@@ -75,12 +75,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's tokens and of the text they decode to."""
     path = tokenizer_file("word_bpe_49k.json")
-    ids = _table(spark, folder, "documents").select("doc_id", bpe.encoded("text", path).alias("ids"))
-    return ids.select(
+    coded = _table(spark, folder, "documents").select("doc_id", bpe.encoded_and_decoded("text", path).alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("ids", path).cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
 
-from carecadence.llm import bpe, language, packing
+from carecadence.llm import bpe, jobs, language, packing
 from carecadence.llm.extract import block_tree, labelled_blocks, main_text
 from carecadence.llm.licenses import with_licenses
 from carecadence.llm.quality import ABSTAIN, BAD, GOOD, learn, repeated_words, text_stats, with_quality
@@ -186,6 +186,21 @@ def test_encoded_columns(spark):
     assert got == {1: hashlib.sha256(b"hello</w>").hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
 
 
+def test_token_digests_encode_and_decode_in_one_process(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = {1: "Hello, Wörld", 2: None, 3: "a  b\n"}
+    spark.createDataFrame([*texts.items()], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    digests = jobs.token_digests(spark, str(tmp_path))
+    assert digests._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    library = Library.from_file(path)
+    for row in digests.collect():
+        ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        plain = library.decode(ids, skip_special_tokens=False)
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(np.array(ids, dtype="<u4").tobytes()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(plain.encode()).hexdigest()
+
+
 def test_tokenizer_remembers_a_hundred_thousand_words():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     own = bpe.Tokenizer(path)
