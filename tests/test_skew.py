@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from carecadence.operators import scope, skew
+from carecadence.operators import patients, scope, skew
 
 
 def _big(spark):
@@ -81,3 +81,24 @@ def test_the_bookings_of_a_busy_account_are_split_over_tasks(spark, small_partit
     rows = build(latest, entities, "2025-01-15")
     assert len(rows.collect()) == 60_000
     assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_patient_months_are_not_shuffled(spark):
+    # Made-up patients: 1 books in three months, of which two follow each other; 2 never books.
+    created = dt.datetime(2024, 10, 5)
+    people = spark.createDataFrame([(1, created), (2, created)], "id bigint, created_at timestamp_ntz")
+    october, november, january = dt.date(2024, 10, 1), dt.date(2024, 11, 1), dt.date(2025, 1, 1)
+    activity = spark.createDataFrame(
+        [(1, october, 2, 2, False), (1, november, 3, 1, True), (1, january, 2, 1, False)],
+        "patient_id bigint, booking_month date, total_bookings bigint, mobile_bookings bigint, is_rebooking boolean",
+    )
+    months = patients.patient_month_engaged(scope.entity_calendar(people, "patient_id", "2025-01-15"), activity)
+    above_the_grid, found, _ = months._jdf.queryExecution().executedPlan().toString().partition("Generate explode")
+    assert found and "Exchange" not in above_the_grid and "Sort" not in above_the_grid
+    rows = {(r.patient_id, r.booking_month): tuple(r)[2:] for r in months.collect()}
+    assert len(rows) == 2 * 10
+    assert {key: row for key, row in rows.items() if row != (0, 0, False, False)} == {
+        (1, october): (2, 2, False, False),
+        (1, november): (3, 1, True, True),
+        (1, january): (2, 1, False, False),
+    }
