@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from carecadence.operators import patients, scope, skew
+from carecadence.operators import doctors, patients, scope, skew
 
 
 def _big(spark):
@@ -102,3 +102,20 @@ def test_patient_months_are_not_shuffled(spark):
         (1, november): (3, 1, True, True),
         (1, january): (2, 1, False, False),
     }
+
+
+def test_doctor_patient_weeks_sort_the_bookings_once(spark):
+    # Made-up bookings: a patient books twice in one week, in the second case through the app.
+    monday, tuesday = dt.datetime(2024, 3, 4, 9), dt.datetime(2024, 3, 5, 9)
+    march = dt.date(2024, 3, 1)
+    rows = spark.createDataFrame(
+        [(1, 1, 7, 5, monday, "Phone", "Patient", march), (2, 2, 7, 5, tuesday, "Mobile App", "doctor", march)],
+        "chain_id bigint, booking_id bigint, doctor_id bigint, patient_id bigint, created_at timestamp_ntz, "
+        "source string, booked_by string, booking_month date",
+    )
+    weeks = doctors.doctor_patient_weeks(rows)
+    plan = weeks._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+    assert [tuple(r) for r in weeks.collect()] == [
+        (7, 5, march, 10, 2, 1, 1, 1, monday.date(), (monday, 1, 1, march, True))
+    ]
