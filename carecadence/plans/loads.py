merge_latest_booking_state: find a batch's chains from the stored batch

Symptom: Every merge read the delivered feeds and the change log three times: once to store them and twice more to list the ids they touch.
Evidence: At 0.01 GB the query read 6,865,290 rows, wrote 93 MB of shuffles and ran 70 exchanges; 4.5 million of those rows came from the landed files, which hold 446,137.
Fix: The touched ids are read from the batch just stored, two narrow columns with repeats already gone, and both steps that need them share one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1822 -> 1319 s, shuffle 10.23 -> 8.53 GB, spill 0.00 -> 0.00 GB, read 13.52 -> 8.07 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 1023 -> 956 MB; at 6 GB of input CPU 8101 -> 6878 s, shuffle 62.19 -> 51.90 GB, spill 0.00 -> 0.00 GB, read 83.29 -> 50.47 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 973 -> 1191 MB; with hot keys, at 1 GB of input CPU 1944 -> 1549 s, shuffle 10.18 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 13.44 -> 8.03 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 1023 -> 956 MB.

@@ -143,9 +143,13 @@ def merge_latest_booking_state(
         state = bookings.latest_booking_event(bookings.fact_from_events(events, log))
         store.overwrite(state.select(*bookings.LATEST_COLUMNS), table)
         return store.read(table)
+    # The batch's ids are read from the stored batch, so the deliveries are read only once. A missing id
+    # joins no chain; without it both uses below are the same plan, which Spark computes once.
     touched = (
-        batch_events.select("booking_id")
-        .unionByName(batch_log.select("booking_id"))
+        store.read(events_table, batch_id)
+        .select("booking_id")
+        .unionByName(store.read(log_table, batch_id).select("booking_id"))
+        .filter(F.col("booking_id").isNotNull())
         .distinct()
     )
     # Chains a touched event belongs to now (its roots) or belonged to while unlogged (itself).

@@ -120,11 +120,12 @@ class TableStore:
         return set(current[1]) if current else set()
 
     # -- reads ------------------------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, batch_id: str | None = None) -> DataFrame:
+        """The table's committed rows, or only those of one committed batch."""
         current = self._current(name)
         if current is None:
             raise FileNotFoundError(f"table {name!r} has no committed data under {self.root}")
-        paths = list(current[1].values())
+        paths = list(current[1].values()) if batch_id is None else [current[1][batch_id]]
         return self.spark.read.parquet(*paths)
 
     def description(self, name: str) -> str | None:

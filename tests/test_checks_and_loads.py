@@ -160,6 +160,28 @@ def test_first_merged_state_holds_events_kept_by_an_interrupted_merge(spark, tmp
     assert values(state, "chain_id") == [1, 2]
 
 
+def test_a_merge_reads_each_delivered_row_once(spark, tmp_path):
+    t = dt.datetime(2024, 1, 5)
+    reads = {"events": spark.sparkContext.accumulator(0), "log": spark.sparkContext.accumulator(0)}
+
+    def counted(df, table):
+        def count(booking_id, seen=reads[table]):
+            seen.add(1)
+            return booking_id
+
+        return df.withColumn("booking_id", F.udf(count, "long")("booking_id"))
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    loads.merge_latest_booking_state(store, *_fact_inputs(spark, [(1, t, "booked", None)], [(1, 1)]), "b0")
+    # Event 2 comes twice and moves booking 1; one made-up event has no id.
+    moved = (2, t + dt.timedelta(days=1), "moved", None)
+    feed, empty, log = _fact_inputs(spark, [moved, moved, (3, t, "booked", None), (None, t, "booked", None)], [(1, 2), (1, 2)])
+    for _ in range(2):  # the same batch again changes nothing
+        state = loads.merge_latest_booking_state(store, counted(feed, "events"), empty, counted(log, "log"), "b1")
+        assert {(r.chain_id, r.booking_id) for r in state.collect()} == {(1, 2), (3, 3)}
+        assert {table: seen.value for table, seen in reads.items()} == {"events": 4, "log": 2}
+
+
 # -- approximate counts -----------------------------------------------------------------------
 def test_approximate_patient_counts_stay_close(spark, data_root):
     models = BookingModels(spark, str(data_root / "sf0.01"), "2025-01-15")
