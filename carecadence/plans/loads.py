merge_latest_booking_state: look up a batch's chains without shuffling the history

Symptom: Each merge shuffled all stored events, log rows and chain states to find the few that a batch touches.
Evidence: At 0.11 GB the query shuffled 820 MB in 61 exchanges, used 708 CPU seconds a GB and held 0.50 GB of disk.
Fix: The ids of touched chains and events are stored and counted; up to a million of them are broadcast to the scans, the limit that daily fact loads already use. Larger batches are joined through shuffles as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1822 -> 1319 s, shuffle 10.23 -> 8.53 GB, spill 0.00 -> 0.00 GB, read 13.52 -> 8.07 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 1023 -> 956 MB; at 6 GB of input CPU 8101 -> 6878 s, shuffle 62.19 -> 51.90 GB, spill 0.00 -> 0.00 GB, read 83.29 -> 50.47 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 973 -> 1191 MB; with hot keys, at 1 GB of input CPU 1944 -> 1549 s, shuffle 10.18 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 13.44 -> 8.03 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 1023 -> 956 MB.

@@ -105,6 +105,13 @@ def full_refresh_booking_fact(
     )
 
 
+def stored_ids(ids: DataFrame) -> DataFrame:
+    """``ids``, computed once. Few of them go whole to the scans they are joined with, so that a table's
+    other rows are not shuffled."""
+    ids = materialize(ids)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def merge_latest_booking_state(
     store: TableStore,
     marketplace: DataFrame,
@@ -154,7 +161,7 @@ def merge_latest_booking_state(
     )
     # Chains a touched event belongs to now (its roots) or belonged to while unlogged (itself).
     # Their ids are stored, since every step below reads them.
-    affected = materialize(
+    affected = stored_ids(
         log.join(touched, "booking_id", "left_semi")
         .select(F.col("original_booking_id").alias("chain_id"))
         .unionByName(touched.select(F.col("booking_id").alias("chain_id")))
@@ -168,7 +175,7 @@ def merge_latest_booking_state(
         "original_booking_id",
         "left_semi",
     )
-    member_ids = (
+    member_ids = stored_ids(
         member_log.select("booking_id")
         .unionByName(affected.select(F.col("chain_id").alias("booking_id")))
         .distinct()

@@ -182,6 +182,26 @@ def test_a_merge_reads_each_delivered_row_once(spark, tmp_path):
         assert {table: seen.value for table, seen in reads.items()} == {"events": 4, "log": 2}
 
 
+def test_few_chain_ids_leave_the_history_unshuffled(spark, tmp_path, monkeypatch):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    t = dt.datetime(2024, 1, 5)
+    try:
+        for limit, shuffled in ((2, False), (1, True)):
+            monkeypatch.setattr(loads, "BROADCAST_IDS", limit)
+            ids = loads.stored_ids(spark.range(2).withColumnRenamed("id", "booking_id"))
+            history = spark.range(9).withColumnRenamed("id", "booking_id").join(ids, "booking_id", "left_semi")
+            plan = history._jdf.queryExecution().executedPlan().toString()
+            assert values(history, "booking_id") == [0, 1] and ("hashpartitioning" in plan) == shuffled
+            # Either way, event 2 joins chain 1 when its log row arrives.
+            store = TableStore(spark, str(tmp_path / f"limit-{limit}"))
+            loads.merge_latest_booking_state(store, *_fact_inputs(spark, [(1, t, "moved", None), (2, t, "booked", None)], [(1, 1)]), "b0")
+            state = loads.merge_latest_booking_state(store, *_fact_inputs(spark, [(3, t, "booked", None)], [(1, 2)]), "b1")
+            assert {(r.chain_id, r.booking_id) for r in state.collect()} == {(1, 2), (3, 3)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 # -- approximate counts -----------------------------------------------------------------------
 def test_approximate_patient_counts_stay_close(spark, data_root):
     models = BookingModels(spark, str(data_root / "sf0.01"), "2025-01-15")
